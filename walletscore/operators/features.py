@@ -14,8 +14,6 @@ the driver as a handful of scalars.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,26 +223,50 @@ def p99_caps(logs: DataFrame, n: int) -> dict[str, float]:
     return {c: Q.interpolate(stats[c][lo], stats[c][hi], frac) for c in LOG_COLUMNS}
 
 
-@dataclass(frozen=True)
 class FeatureTable:
-    """Wallet features with the population statistics they were built with."""
+    """Wallet features of one transactions table.
+
+    ``base`` holds the 14 base features (plus repays_usd and withdraws_usd)
+    and is pinned; the population statistics (wallet count, minimum flow,
+    percentile caps) are computed from it on first use, each in one pass.
+    """
+
+    def __init__(self, base: DataFrame):
+        self.base = base
+        self._stats: tuple[int, float | None] | None = None
+        self._caps: dict[str, float] | None = None
+
+    def _population(self) -> tuple[int, float | None]:
+        if self._stats is None:
+            row = self.base.agg(F.count("*").alias("n"), F.min("net_collateral_flow").alias("fmin")).first()
+            self._stats = (int(row["n"]), row["fmin"])
+        return self._stats
 
-    base: DataFrame  # 14 base features plus repays_usd, withdraws_usd (pinned)
-    wallets: int
-    flow_min: float | None
-    caps: dict[str, float]
+    @property
+    def wallets(self) -> int:
+        return self._population()[0]
+
+    @property
+    def flow_min(self) -> float | None:
+        return self._population()[1]
 
     @property
     def uncapped(self) -> DataFrame:
-        if self.flow_min is None:
-            return uncapped_logs(self.base, 0.0)
-        return uncapped_logs(self.base, self.flow_min)
+        """Base features plus the six log columns before capping."""
+        return uncapped_logs(self.base, self.flow_min if self.flow_min is not None else 0.0)
+
+    @property
+    def caps(self) -> dict[str, float]:
+        if self._caps is None:
+            self._caps = p99_caps(self.uncapped, self.wallets) if self.wallets else {}
+        return self._caps
 
     @property
     def features(self) -> DataFrame:
         """wallet and the 20 features, capped logs included."""
         logs = self.uncapped
-        capped = [F.least(F.col(c), F.lit(self.caps[c])).alias(c) if c in self.caps else F.col(c) for c in LOG_COLUMNS]
+        caps = self.caps
+        capped = [F.least(F.col(c), F.lit(caps[c])).alias(c) if c in caps else F.col(c) for c in LOG_COLUMNS]
         return logs.select("wallet", *[c for c in FEATURE_COLUMNS if c not in LOG_COLUMNS], *capped)
 
 
@@ -265,11 +287,7 @@ def build_features(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> Fea
         )
     else:
         agg = agg.withColumn("median_tx_gap_hours", F.col("light_median"))
-    base = materialize(base_features(agg))
-    stats = base.agg(F.count("*").alias("n"), F.min("net_collateral_flow").alias("fmin")).first()
-    n, fmin = int(stats["n"]), stats["fmin"]
-    caps = p99_caps(uncapped_logs(base, fmin), n) if n else {}
-    return FeatureTable(base, n, fmin, caps)
+    return FeatureTable(materialize(base_features(agg)))
 
 
 def wallet_features(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:

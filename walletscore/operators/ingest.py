@@ -317,6 +317,7 @@ def legs_of(records: DataFrame, unit: str = "auto") -> DataFrame:
         "source",
         "landing_id",
         "landed_at",
+        "action_key",
         "file_name",
         "key_pos",
         "record_pos",
@@ -327,7 +328,7 @@ def legs_of(records: DataFrame, unit: str = "auto") -> DataFrame:
         "asset",
         F.inline(F.when(key == LIQUIDATES, liquidation).otherwise(plain)),
     )
-    return with_legs.select("source", "landing_id", "landed_at", *LEG_COLUMNS, "unit")
+    return with_legs.select("source", "landing_id", "landed_at", "action_key", *LEG_COLUMNS, "unit")
 
 
 def complete_legs(legs: DataFrame) -> DataFrame:
