@@ -42,11 +42,17 @@ SOURCE_FILES, SOURCE_RECORDS = "dump_files", "tx_records"
 
 # Record members the jobs read. Parsing into this struct skips every other
 # field (ids, block numbers, long hex payloads) without materializing it.
-RECORD_MEMBERS = [
-    "asset", "liquidator", "user", "account", "hash", "transactionHash", "tx_hash",
-    "timestamp", "blockTimestamp", "amountUSD", "payer", "wallet",
-]
-MEMBERS_SCHEMA = "struct<" + ", ".join(f"`{m}`: variant" for m in RECORD_MEMBERS) + ">"
+# Members whose JSON type matters (object or string, null or absent) stay
+# VARIANT; the others are read as text: a string gives its content, a number
+# its digits, so numbers and numeric strings parse alike.
+TYPED_MEMBERS = ["asset", "liquidator", "user", "account", "payer", "wallet"]
+TEXT_MEMBERS = ["hash", "transactionHash", "tx_hash", "timestamp", "blockTimestamp", "amountUSD"]
+RECORD_MEMBERS = TYPED_MEMBERS + TEXT_MEMBERS
+MEMBERS_SCHEMA = (
+    "struct<"
+    + ", ".join([f"`{m}`: variant" for m in TYPED_MEMBERS] + [f"`{m}`: string" for m in TEXT_MEMBERS])
+    + ">"
+)
 
 BATCH_KEY = ["file_name", "key_pos"]
 LEG_KEY = ["file_name", "key_pos", "record_pos", "leg"]
@@ -203,9 +209,9 @@ def record_fields(records: DataFrame) -> DataFrame:
     account_wallet, own_wallet, liquidator_wallet, user_wallet, payer_is_string,
     payer. Drops the member struct.
 
-    Three projections: members, then their JSON types, then values. The
-    optimizer keeps them apart because merging would evaluate the variant
-    lookups once per use instead of once per record.
+    Two projections: members, then values. The optimizer keeps them apart
+    because merging would evaluate the member lookups once per use instead of
+    once per record.
     """
     keep = [c for c in records.columns if c != "m"]
     members = records.select(
@@ -213,15 +219,17 @@ def record_fields(records: DataFrame) -> DataFrame:
         *[F.col("m").getField(m).alias(f"_{m}") for m in RECORD_MEMBERS],
     )
     c = F.col
+    time_raw = F.coalesce(c("_timestamp"), c("_blockTimestamp"))
     typed = members.select(
         *keep,
         c("_asset").isNotNull().alias("has_asset"),
         c("_liquidator").isNotNull().alias("has_liquidator"),
         c("_user").isNotNull().alias("has_user"),
         c("_account").isNotNull().alias("has_account"),
-        F.coalesce(J.text(c("_hash")), J.text(c("_transactionHash")), J.text(c("_tx_hash"))).alias("tx_hash"),
-        F.coalesce(J.non_null(c("_timestamp")), J.non_null(c("_blockTimestamp"))).alias("_time"),
-        c("_amountUSD"),
+        F.coalesce(c("_hash"), c("_transactionHash"), c("_tx_hash")).alias("tx_hash"),
+        time_raw.alias("time_raw"),
+        J.parse_decimal_text(time_raw).alias("epoch"),
+        J.parse_decimal_text(c("_amountUSD")).alias("amount_usd"),
         "_asset",
         J.kind(c("_asset")).alias("_asset_kind"),
         J.text(F.variant_get(c("_account"), "$.id", "variant")).alias("account_wallet"),
@@ -231,22 +239,12 @@ def record_fields(records: DataFrame) -> DataFrame:
         (J.kind(c("_payer")) == "string").alias("payer_is_string"),
         J.text(c("_payer")).alias("payer"),
     )
-    kinds = typed.select(
-        *[x for x in typed.columns if x not in ("_amountUSD", "_time")],
-        J.text(c("_time")).alias("time_raw"),
-        J.kind(c("_time")).alias("_time_kind"),
-        J.text(c("_amountUSD")).alias("_amount_text"),
-        J.kind(c("_amountUSD")).alias("_amount_kind"),
-    )
-    out = kinds.select(
-        *[x for x in kinds.columns if not x.startswith("_")],
-        J.number_from(c("_time_kind"), c("time_raw")).alias("epoch"),
-        J.number_from(c("_amount_kind"), c("_amount_text")).alias("amount_usd"),
+    return typed.select(
+        *[x for x in typed.columns if not x.startswith("_")],
         F.when(c("_asset_kind") == "object", J.text(J.field(c("_asset"), "symbol")))
         .otherwise(J.text(c("_asset")))
         .alias("asset"),
     )
-    return out
 
 
 def batch_profile(fields: DataFrame) -> DataFrame:

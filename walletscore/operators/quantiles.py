@@ -75,15 +75,21 @@ def column_order_statistics(
     wanted = {c: sorted(set(int(r) for r in rs)) for c, rs in ranks.items()}
     if n == 0 or not wanted:
         return {c: {} for c in wanted}
+    spark = df.sparkSession
     if n <= local_limit:
-        sorted_cols = df.agg(*[F.sort_array(F.collect_list(c)).alias(c) for c in wanted])
-        picks = [_pick(c, rs) for c, rs in wanted.items()]
-        row = sorted_cols.select(*picks).first()
-        return {c: dict(zip(rs, row[c])) for c, rs in wanted.items()}
+        sorted_cols = df.agg(*[F.sort_array(F.collect_list(F.col(c).cast("double"))).alias(c) for c in wanted])
+        per_column = sorted_cols.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("values")) for c in wanted])).alias("p")
+        ).select("p.*")
+        # The wanted ranks travel as data, one small row per column.
+        targets = spark.createDataFrame([(c, rs) for c, rs in wanted.items()], "feature string, ranks array<int>")
+        picked = per_column.join(F.broadcast(targets), "feature").select(
+            "feature", "ranks", F.transform("ranks", lambda r: F.element_at("values", r + 1)).alias("picked")
+        )
+        return {r["feature"]: dict(zip(r["ranks"], r["picked"])) for r in picked.collect()}
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in wanted]))
     ).select("col.*").where(F.col("value").isNotNull())
-    spark = df.sparkSession
     targets = spark.createDataFrame([(c, r) for c, rs in wanted.items() for r in rs], "feature string, rank long")
     found = grouped_order_statistics(long, "feature", "value", targets, n * len(wanted)).collect()
     out: dict[str, dict[int, float]] = {c: {} for c in wanted}
@@ -92,12 +98,6 @@ def column_order_statistics(
     return out
 
 
-def _pick(column: str, ranks: list[int]):
-    """The elements at 0-based ``ranks`` of the sorted array in ``column``."""
-    sorted_values = F.col(column)
-    return F.transform(F.array(*[F.lit(r + 1) for r in ranks]), lambda i: F.element_at(sorted_values, i)).alias(column)
-
-
 def interpolation_points(numerator: int, denominator: int) -> tuple[int, int, float]:
     """Ranks and weight of the position numerator / denominator.
 

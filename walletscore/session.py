@@ -46,9 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
     layout. Without a checkpoint folder the data is cached on memory and disk
     instead, which Spark recomputes from lineage on loss.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df.sparkSession):
+        # Cached first so the checkpoint write reuses the computed rows
+        # instead of evaluating the plan a second time.
+        pinned = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return pinned
     cached.count()
     return cached
 
