@@ -134,3 +134,16 @@ def test_stored_scaler_scores(spark, data_root):
     assert got.where((F.col("score") < 0) | (F.col("score") > 100)).count() == 0
     with pytest.raises(ValueError):
         jobs.score_with_stored_knots(spark, os.path.join(data_root, "sf0.001"), "no_such_scaler")
+
+
+def test_scenario_top_k_beyond_group_limit(spark, scored):
+    run, _, _ = scored
+    scen = {"base": {"health": 0.45, "trust": 0.35, "risk": 0.2}, "alt2": {"health": 0.4, "trust": 0.4, "risk": 0.2}}
+    window_way = sorted(tuple(r) for r in A.scenario_top_k(P.scenario_run(run, scen), 7).collect())
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "3")
+    try:
+        ranked_way = sorted(tuple(r) for r in A.scenario_top_k(P.scenario_run(run, scen), 7).collect())
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert ranked_way == window_way
+    assert len(window_way) == 14

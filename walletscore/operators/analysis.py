@@ -42,28 +42,34 @@ def check_k(k: int) -> int:
     return int(k)
 
 
-def rank_wallets(scores: DataFrame) -> DataFrame:
-    """(rank, wallet, score) for all wallets, best first, in rank order.
+def rank_within(df: DataFrame, groups: list[str], order: list) -> DataFrame:
+    """``df`` plus ``rank`` (1, 2, ...) within each group, in ``order``.
 
-    The global order is a range-partitioned sort; ranks are numbered inside
-    each sorted partition and shifted by the sizes of the partitions before
-    it, so no single task sees every wallet.
+    The order is a range-partitioned sort; rows are numbered inside each
+    sorted partition and shifted by the sizes of the earlier partitions of the
+    same group, read from a table with one row per (partition, group). No task
+    ever holds a whole group, however large.
     """
+    cols = df.columns
     ordered = (
-        scores.select("wallet", "score")
-        .repartitionByRange(F.col("score").desc(), F.col("wallet").asc())
-        .sortWithinPartitions(*best_first())
-        .select("wallet", "score", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+        df.repartitionByRange(*[F.col(g) for g in groups], *order)
+        .sortWithinPartitions(*[F.col(g) for g in groups], *order)
+        .select(*cols, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     )
+    # Pinned so the offsets and the rows agree on partitions and positions.
     ordered = materialize(ordered)
-    blocks = ordered.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    # One row per partition.
-    ranked = ordered.join(F.broadcast(blocks), "_pid").select(
-        (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("rank"), "wallet", "score"
-    )
-    return ranked.orderBy("rank")
+    blocks = ordered.groupBy("_pid", *groups).agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_pid", *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # At most (partitions + groups) rows: each partition holds a contiguous range.
+    ranked = ordered.join(F.broadcast(blocks), ["_pid", *groups])
+    return ranked.select(*cols, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("rank"))
+
+
+def rank_wallets(scores: DataFrame) -> DataFrame:
+    """(rank, wallet, score) for all wallets, best first, in rank order."""
+    ranked = rank_within(scores.select("wallet", "score"), [], best_first())
+    return ranked.select("rank", "wallet", "score").orderBy("rank")
 
 
 def top_k(scores: DataFrame, k: int = 1000, columns: list[str] | None = None) -> DataFrame:
@@ -106,11 +112,20 @@ def scenario_scores(components: DataFrame, scenarios: Mapping[str, Mapping[str,
 
 
 def scenario_top_k(scored: DataFrame, k: int) -> DataFrame:
-    """(scenario, wallet, rank, score): each scenario's top K, ties by wallet ascending."""
+    """(scenario, wallet, rank, score): each scenario's top K, ties by wallet ascending.
+
+    Up to Spark's window-group-limit threshold the row_number filter keeps K
+    rows per scenario in every partition before the shuffle; beyond it the
+    distributed ranking avoids gathering a scenario in one task.
+    """
     k = check_k(k)
-    w = Window.partitionBy("scenario").orderBy(*best_first())
-    ranked = scored.select("scenario", "wallet", "score", F.row_number().over(w).cast("long").alias("rank"))
-    return ranked.where(F.col("rank") <= k).select("scenario", "wallet", "rank", "score")
+    limit = int(scored.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k <= limit:
+        w = Window.partitionBy("scenario").orderBy(*best_first())
+        ranked = scored.select("scenario", "wallet", "score", F.row_number().over(w).cast("long").alias("rank"))
+    else:
+        ranked = rank_within(scored.select("scenario", "wallet", "score"), ["scenario"], best_first())
+    return ranked.where(F.col("rank") <= k).select("scenario", "wallet", F.col("rank").cast("long").alias("rank"), "score")
 
 
 def jaccard_against(top: DataFrame, base: str = "base") -> DataFrame:

@@ -124,10 +124,22 @@ def gap_seconds() -> Column:
     return (F.col("us") - F.col("prev_us")) / F.lit(1e6)
 
 
+def find_heavy(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> tuple[DataFrame | None, int]:
+    """Heavy wallets (pinned) and how many there are.
+
+    A table with no more rows than ``heavy_rows`` cannot hold a heavy wallet,
+    so the per-wallet count pass is skipped for it.
+    """
+    if transactions.count() <= heavy_rows:
+        return None, 0
+    heavy = materialize(heavy_wallets(transactions, heavy_rows))
+    return heavy, heavy.count()
+
+
 def transaction_gaps(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """(wallet, tx_hash, gap_seconds): seconds since the wallet's previous transaction."""
-    heavy = materialize(heavy_wallets(transactions, heavy_rows))
-    rows = with_previous_time(transactions, heavy, heavy.count())
+    heavy, heavy_count = find_heavy(transactions, heavy_rows)
+    rows = with_previous_time(transactions, heavy, heavy_count)
     return rows.select("wallet", "tx_hash", gap_seconds().alias("gap_seconds"))
 
 
@@ -277,8 +289,7 @@ def build_features(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> Fea
     then read for the population minimum and the percentile caps. Empty input
     gives an empty table with the same schema.
     """
-    heavy = materialize(heavy_wallets(transactions, heavy_rows))
-    heavy_count = heavy.count()
+    heavy, heavy_count = find_heavy(transactions, heavy_rows)
     rows = with_previous_time(transactions, heavy, heavy_count)
     agg = activity(rows)
     if heavy_count:
