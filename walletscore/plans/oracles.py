@@ -12,7 +12,7 @@ from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
 # Shared step files; they are building blocks, not queries.
-SHARED = ("clean_transactions", "wallet_base")
+SHARED = ("clean_transactions", "wallet_base", "scoring_base", "scenario_base")
 
 
 def _compose(name: str, texts: dict[str, str]) -> str:
