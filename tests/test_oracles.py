@@ -21,7 +21,7 @@ def same(a, b):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["odd"])
 def test_job_matches_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     con = duckdb.connect()

@@ -390,17 +390,20 @@ class Ingest:
         return lower_wallet(self.kept).select(*TRANSACTION_COLUMNS)
 
 
-def ingest(d: DumpDirectory, unit: str = "auto", merge_copies: bool = True, pin_profile: bool = True) -> Ingest:
+def ingest(d: DumpDirectory, unit: str = "auto", merge_copies: bool = True, pin: bool = True) -> Ingest:
     """Stages of loading a dump directory.
 
-    The batch profile is small (one row per batch); it is computed once and
-    pinned so that the legs join it without re-reading the records, and so the
-    empty-input check below costs nothing extra.
+    With ``pin`` the typed record fields are computed once (the only JSON
+    parse) and pinned; the per-batch profile (one small row per batch) is
+    aggregated from them and pinned too, so the legs join it without
+    re-reading records and the empty-input check costs nothing extra.
     """
     check_unit(unit)
     fields = record_fields(dump_records(d, merge_copies=merge_copies))
+    if pin:
+        fields = materialize(fields)
     profile = batch_profile(fields)
-    if pin_profile:
+    if pin:
         profile = materialize(profile)
     return Ingest(fields, profile, unit)
 
