@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(checkpoints),
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "8g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -161,8 +161,21 @@ def heavy_median_gaps(rows: DataFrame, heavy: DataFrame, heavy_count: int) -> Da
 # -------------------------------------------------------------- features ---
 
 
+# Amounts below this magnitude are summed as exact decimals (12 places); the
+# sum then does not depend on how rows were partitioned or merged. Larger
+# values, never real USD amounts, are summed as doubles beside them.
+EXACT_SUM_BELOW = 1e15
+
+
+def exact_sum(x: Column) -> Column:
+    """Sum of doubles that is the same for any row order or partitioning."""
+    small = F.when(F.abs(x) < F.lit(EXACT_SUM_BELOW), x.cast("decimal(38,12)"))
+    large = F.when(F.abs(x) >= F.lit(EXACT_SUM_BELOW), x)
+    return F.coalesce(F.sum(small).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(large), F.lit(0.0))
+
+
 def _sum_of(action: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("action_type") == action, F.col("amountUSD"))), F.lit(0.0))
+    return exact_sum(F.when(F.col("action_type") == action, F.col("amountUSD")))
 
 
 def activity(rows: DataFrame) -> DataFrame:

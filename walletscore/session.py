@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,18 +43,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint in the cluster's ``spark.checkpoint.dir`` so a
-    lost executor cannot make later readers see a recomputed, different
-    layout. Without a checkpoint folder the data is cached on memory and disk
-    instead, which Spark recomputes from lineage on loss.
+    The rows are written as a Parquet table in a new folder under the
+    cluster's ``spark.checkpoint.dir`` and read back, so later readers (and
+    retried tasks after a lost executor) see exactly these rows, get column
+    pruning and real size statistics for join planning. Without a checkpoint
+    folder the rows are cached on memory and disk instead, which Spark
+    recomputes from lineage on loss.
     """
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if root:
+        path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(df.sparkSession):
-        # Cached first so the checkpoint write reuses the computed rows
-        # instead of evaluating the plan a second time.
-        pinned = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return pinned
     cached.count()
     return cached
 

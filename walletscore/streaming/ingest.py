@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import ingest as I
+from ..operators.features import exact_sum
 from ..plans.incremental import STORED_COLUMNS, as_transactions
 from ..sources.tables import TX_RECORDS_SCHEMA, DumpDirectory
 
@@ -72,7 +73,7 @@ def transactions_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def wallet_totals(transactions: DataFrame) -> DataFrame:
     """Running per-wallet activity totals over a transactions table."""
     def usd(action: str):
-        return F.coalesce(F.sum(F.when(F.col("action_type") == action, F.col("amountUSD"))), F.lit(0.0))
+        return exact_sum(F.when(F.col("action_type") == action, F.col("amountUSD")))
 
     return transactions.groupBy("wallet").agg(
         F.count("*").alias("tx_count"),
