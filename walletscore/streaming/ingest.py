@@ -87,6 +87,33 @@ def wallet_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _winners(legs: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Current winning leg of each given hash (semi-join first, so only those hashes aggregate)."""
+    return I.earliest_per_hash(legs.join(hashes, "tx_hash", "left_semi"))
+
+
+def update_totals(spark: SparkSession, table_dir: str, batch_id: int, batch_hashes: DataFrame) -> None:
+    """Recompute totals only for wallets whose transactions this batch changed.
+
+    A wallet is touched when it owned the old or owns the new winning row of a
+    hash in the batch. Its totals are recomputed from the current table and
+    written under the batch id; a wallet left with no rows gets a zero-count
+    row so that readers drop it. Rewriting the batch's folder on a replay
+    gives the same rows, so retries never double count.
+    """
+    log = spark.read.parquet(log_path(table_dir))
+    before = _winners(log.where(F.col("batch") != batch_id).select(*STORED_COLUMNS), batch_hashes)
+    after = _winners(log.select(*STORED_COLUMNS), batch_hashes)
+    touched = before.select(F.lower("wallet").alias("wallet")).union(after.select(F.lower("wallet").alias("wallet"))).distinct()
+    current = transactions_table(spark, table_dir).join(touched, "wallet", "left_semi")
+    totals = wallet_totals(current)
+    gone = touched.join(totals.select("wallet"), "wallet", "left_anti").select(
+        "wallet", F.lit(0).cast("long").alias("tx_count"), *[F.lit(0.0).alias(c) for c in ("raw_deposits_usd", "raw_borrows_usd", "repays_usd", "withdraws_usd")],
+        F.lit(0).cast("long").alias("liquidation_count"), F.lit(None).cast("timestamp").alias("first_seen"), F.lit(None).cast("timestamp").alias("last_seen"),
+    )
+    totals.unionByName(gone).write.mode("overwrite").parquet(os.path.join(table_dir, "wallet_totals", f"after={batch_id:012d}"))
+
+
 def _process(table_dir: str, unit: str, with_totals: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -99,8 +126,8 @@ def _process(table_dir: str, unit: str, with_totals: bool):
         landings = [r["landing_id"] for r in batch.select("landing_id").distinct().collect()]
         log.info("batch %d landings %s: %d rejected batches, %s duplicates", batch_id, landings, rejected, dup["duplicates"])
         if with_totals:
-            totals = wallet_totals(transactions_table(spark, table_dir))
-            totals.write.mode("overwrite").parquet(os.path.join(table_dir, "wallet_totals", f"after={batch_id:012d}"))
+            hashes = spark.read.parquet(os.path.join(log_path(table_dir), f"batch={batch_id}")).select("tx_hash").distinct()
+            update_totals(spark, table_dir, batch_id, hashes)
 
     return process
 
@@ -122,7 +149,9 @@ def start_ingest(
 
 
 def latest_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The wallet totals written after the most recent batch."""
+    """Current wallet totals: each wallet's row from the latest batch that touched it."""
     root = os.path.join(table_dir, "wallet_totals")
-    versions = spark.read.parquet(root).select(F.max("after").alias("v")).first()["v"]
-    return spark.read.schema(TOTALS_SCHEMA + ", after bigint").parquet(root).where(F.col("after") == versions).drop("after")
+    rows = spark.read.schema(TOTALS_SCHEMA + ", after bigint").parquet(root)
+    latest = rows.groupBy("wallet").agg(F.max("after").alias("after"))
+    current = rows.join(latest, ["wallet", "after"], "left_semi")
+    return current.where(F.col("tx_count") > 0).drop("after")
