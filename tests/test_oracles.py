@@ -1,4 +1,4 @@
-"""Jobs against the reference SQL that states their result, run in DuckDB."""
+"""Jobs against the oracle SQL that states their result, run in DuckDB."""
 
 import math
 import os

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Oracle SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each statement reads the tables registered as views under their own names and
 returns the same columns as the job of the same name. They serve as
