@@ -95,3 +95,20 @@ def test_stored_knot_checks(spark):
     assert got[("part", "health_factor")]["ordered"] is False
     assert got[("part", "asset_diversity")]["knot_count"] == 0
     assert not got[("part", "asset_diversity")]["complete"]
+
+
+def test_saved_scaler_round_trip_scores_identically(spark, data_root, tmp_path):
+    import os
+
+    from walletscore.operators.scaling import read_saved_knots, save_knots, stored_knots
+    from walletscore.plans import scoring as P
+    from walletscore.sources.tables import read_dump_directory
+
+    run = P.prepare(read_dump_directory(spark, os.path.join(data_root, "odd")))
+    fitted = run.scores().select("wallet", "score", "raw_score").collect()
+    save_knots(spark, run.knots, "scaler", str(tmp_path / "scaler"))
+    again = P.ScoringRun(run.transactions, run.table, stored_knots(read_saved_knots(spark, str(tmp_path / "scaler")), "scaler"))
+    reused = again.scores().select("wallet", "score", "raw_score").collect()
+    assert sorted(map(tuple, reused)) == sorted(map(tuple, fitted))
+    with pytest.raises(ValueError):
+        stored_knots(read_saved_knots(spark, str(tmp_path / "scaler")).where("feature <> 'asset_diversity'"), "scaler")
