@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .features import FEATURE_COLUMNS
-from .scoring import final_score, penalised, weighted
+from .scoring import final_score, penalised
 
 
 
@@ -98,17 +98,27 @@ TOP_COLUMNS = ["wallet", "score", "health_score", "trust_score", "risk_score", "
 def scenario_scores(components: DataFrame, scenarios: Mapping[str, Mapping[str, float]]) -> DataFrame:
     """(scenario, wallet, raw_score, score) for every scenario and wallet.
 
-    Components do not depend on the weights, so they are computed once; the
-    weightings (a small validated set) enter as literals and each wallet row
-    fans out to one row per scenario.
+    Components do not depend on the weights, so they are computed once. The
+    weightings (a small validated set) enter as literal tuples; each wallet row
+    fans out to one row per weighting and a single scoring expression runs on
+    the fanned rows, which keeps the generated code small for any number of
+    scenarios.
     """
-    per_scenario = [
-        F.struct(F.lit(name).alias("scenario"), penalised(weighted(w)).alias("raw_score"))
+    weights = F.array(*[
+        F.struct(F.lit(name).alias("scenario"), F.lit(float(w["health"])).alias("h"),
+                 F.lit(float(w["trust"])).alias("t"), F.lit(float(w["risk"])).alias("r"))
         for name, w in scenarios.items()
-    ]
-    fanned = components.select("wallet", "ever_liquidated", "repayment_ratio", "health_score", "trust_score", "risk_score",
-                               F.explode(F.array(*per_scenario)).alias("s"))
-    return fanned.select("s.scenario", "wallet", "s.raw_score").withColumn("score", final_score(F.col("raw_score")))
+    ])
+    fanned = components.select(
+        "wallet", "ever_liquidated", "repayment_ratio", "health_score", "trust_score", "risk_score",
+        F.explode(weights).alias("w"),
+    )
+    raw = penalised(
+        F.col("health_score") * F.col("w.h") + F.col("trust_score") * F.col("w.t") + F.col("risk_score") * F.col("w.r")
+    )
+    return fanned.select(F.col("w.scenario").alias("scenario"), "wallet", raw.alias("raw_score")).withColumn(
+        "score", final_score(F.col("raw_score"))
+    )
 
 
 def scenario_top_k(scored: DataFrame, k: int) -> DataFrame:
