@@ -6,10 +6,12 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletscore.session import checkpoint_dir, materialize
 
@@ -59,3 +61,21 @@ def python_workers(spark: SparkSession) -> None:
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; ``folder`` defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also where ``body`` uses it inside other lambdas."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def word_shingles(text: Column, k: int = 5) -> Column:
+    """Distinct 64-bit hashes of all runs of ``k`` words; letters and digits count, case doesn't.
+
+    A shorter text is one run of all its words; a text without words has none.
+    """
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    runs = let(
+        words,
+        lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - k + 1, F.lit(1))), lambda i: F.when(F.size(w) > 0, F.xxhash64(F.slice(w, i, k)))),
+    )
+    return F.coalesce(F.array_distinct(F.array_compact(runs)), F.array().cast("array<bigint>"))
