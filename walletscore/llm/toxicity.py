@@ -1,18 +1,20 @@
 """Toxicity scores from a subsequence string kernel.
 
-The kernel compares words by the letter triples they share as subsequences;
-a triple counts less the more letters it spans. A misspelt, stretched or
-interrupted insult ("idiiot", "i.d.i.o.t") therefore stays close to the
-plain one. A few landmark words, chosen where toxic and clean training texts
-differ most, stand for the whole training set (the Nyström method), and a
-linear support vector machine works on a text's closest approach to each
-landmark. Everything is learned from a bounded sample of labelled texts.
+The kernel compares words by the letter triples they share as subsequences; a
+triple counts less the more letters it spans, and word ends count as letters.
+Misspelt, stretched, interrupted or inflected insults therefore stay close to
+the plain ones. A support vector machine is trained on the words of labelled
+texts, with a few landmark words standing for the whole training set (the
+Nyström method). A text is judged by its most toxic words and by how many
+there are for its length. Everything is learned from a bounded sample of
+labelled texts.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -22,181 +24,219 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscore.llm.common import python_workers, read_table
+from walletscore.llm.common import keep, python_workers, read_table
 
-#: Most labelled texts per class that training reads, and the number of landmark words.
-TRAINING_TEXTS, LANDMARKS = 3000, 32
+#: Most labelled texts per class that training reads, words of each class it learns from, and landmark words of each class.
+TRAINING_TEXTS, TRAINING_WORDS, LANDMARKS = 3000, 20_000, 150
+#: The G statistic beyond which a word's share of toxic texts is no chance, even among a million words.
+SURPRISE = 27.0
 #: Weight of a triple per letter it spans, and the widest span.
 DECAY, SPAN = 0.7, 7
 #: Words are compared by up to this many letters at a time; longer ones in overlapping parts.
 LETTERS = 16
-#: Similarities below this count as none.
-FLOOR = 0.4
+#: a to z, the word's end, and 13 signs shared by all other letters.
+ALPHABET = 40
 CACHED_WORDS = 1_000_000
-#: Single letters in a row, as in "i d i o t".
+#: Stretched letters, and single letters in a row, as in "i d i o t".
+REPEATED = re.compile(r"(.)\1{2,}", re.S)
 SPACED = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_](?!\S)")
 
 
 def triples(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all triples within a word of ``n`` letters, and their weights, scaled to length 1."""
-    found = [t for t in combinations(range(n), 3) if t[2] - t[0] < SPAN]
-    at = np.array(found, np.int64).reshape(-1, 3)
+    """Positions of all triples within ``n`` signs, and their weights, scaled to length 1."""
+    at = np.array([t for t in combinations(range(n), 3) if t[2] - t[0] < SPAN], np.int64).reshape(-1, 3)
     weight = DECAY ** (at[:, 2] - at[:, 0] + 1.0)
-    return at, (weight / max(np.sqrt((weight**2).sum()), 1e-9)).astype("float32")
+    return at, weight / max(np.sqrt((weight**2).sum()), 1e-9)
 
 
-TRIPLES = [triples(n) for n in range(LETTERS + 1)]
+TRIPLES = [triples(n) for n in range(LETTERS + 3)]
 
 
 def letters(word: str) -> str:
-    """The word's letters a to z, accents removed, lower case."""
+    """The word's letters in lower case, other than a to z as signs from "|" on; no letter more than twice in a row."""
+    word = unicodedata.normalize("NFC", word).lower()
     if not (word.isascii() and word.isalpha()):
-        word = "".join(c for c in unicodedata.normalize("NFKD", word) if c.isascii() and c.isalpha())
-    return word.lower()
+        word = "".join(c if c.isascii() else chr(124 + ord(c) % 13) for c in word if c.isalpha())
+    return REPEATED.sub(r"\1\1", word)
 
 
-def codes(word: str) -> np.ndarray:
-    """The triples of a word of up to LETTERS letters as numbers."""
-    c = np.frombuffer(word.encode(), np.uint8).astype(np.int64) - 97
-    at, _ = TRIPLES[len(word)]
-    return (c[at] * (676, 26, 1)).sum(axis=1)
+def parts(word: str) -> list[str]:
+    """A plain word with its ends marked, cut into overlapping parts if it is long; none below three letters."""
+    marked = f"{{{word}{{"  # "{" follows "z"
+    return [marked[at : at + LETTERS + 2] for at in range(0, max(1, len(marked) - LETTERS // 2 - 2), LETTERS // 2)] if len(word) > 2 else []
 
 
-class Closeness(dict):
-    """Kernel values between words and landmarks. As a dict: a word's row in ``table``; row 0 is close to nothing."""
+def triple_codes(same_length: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The triples of parts of one length as numbers, a row per part, and their weights."""
+    n = len(same_length[0])
+    at, weight = TRIPLES[n]
+    c = np.frombuffer("".join(same_length).encode("latin-1"), np.uint8).reshape(-1, n).astype(np.int32) - 97
+    return (c[:, at[:, 0]] * ALPHABET + c[:, at[:, 1]]) * ALPHABET + c[:, at[:, 2]], weight
 
-    def __init__(self, landmarks: list[str]):
-        self.kernel = np.zeros((26**3, len(landmarks)), "float32")
-        for j, word in enumerate(landmarks):
-            np.add.at(self.kernel[:, j], codes(word), TRIPLES[len(word)][1])
-        self.kernel /= np.maximum(np.sqrt((self.kernel**2).sum(axis=0)), 1e-9)
-        self.any = self.kernel.any(axis=1)
-        self.table = np.zeros((1, len(landmarks)), "float32")
+
+def features(words: list[str]) -> np.ndarray:
+    """The weight of every triple in each word (its first part), scaled to length 1."""
+    out = np.zeros((len(words), ALPHABET**3), "float32")
+    for i, word in enumerate(words):
+        code, weight = triple_codes(parts(word)[:1])
+        np.add.at(out[i], code[0], weight)
+    return out / np.linalg.norm(out, axis=1, keepdims=True)
+
+
+def kernel(words: list[str], marks: np.ndarray) -> np.ndarray:
+    """The kernel value of each word with each landmark, given the landmarks' features."""
+    by_triple = np.ascontiguousarray(marks.T)
+    out = np.empty((len(words), len(marks)))
+    for i, word in enumerate(words):
+        code, weight = triple_codes(parts(word)[:1])
+        out[i] = weight @ by_triple[code[0]]
+    return out
+
+
+@dataclass
+class Model:
+    """What each triple adds to a word's margin, the bias, and the weights that turn a text's ``signs`` into log-odds."""
+
+    triples: np.ndarray
+    bias: float
+    weights: tuple[float, ...] = (0.0, 0.0, 0.0, -3.0)
+
+
+class WordMargins(dict):
+    """The margins of words under a model, each computed once."""
+
+    def __init__(self, model: Model):
+        self.model = model
 
     def add(self, words: list[str]) -> None:
-        """Compare new words with the landmarks, all of one length at once."""
-        self.update(dict.fromkeys(words, 0))
-        parts: dict[int, list[tuple[int, str]]] = {}
-        for i, word in enumerate(words):
-            plain = letters(word)
-            for at in range(0, max(1, len(plain) - LETTERS // 2), LETTERS // 2):
-                part = plain[at : at + LETTERS]
-                if len(part) > 2:
-                    parts.setdefault(len(part), []).append((i, part))
-        best: dict[int, np.ndarray] = {}
-        for n, same in parts.items():
-            at, weight = TRIPLES[n]
+        """Score new words, all parts of one length at once; a word counts as its most toxic part."""
+        lowest = self.model.bias - 1.0
+        self.update(dict.fromkeys(words, lowest))
+        by_length: dict[int, list[tuple[str, str]]] = {}
+        for word in words:
+            for part in parts(letters(word)):
+                by_length.setdefault(len(part), []).append((word, part))
+        for same in by_length.values():
             for some in (same[k : k + 4096] for k in range(0, len(same), 4096)):
-                c = np.frombuffer("".join(p for _, p in some).encode(), np.uint8).reshape(-1, n).astype(np.int64) - 97
-                code = c[:, at[:, 0]] * 676 + c[:, at[:, 1]] * 26 + c[:, at[:, 2]]
-                row, column = np.nonzero(self.any[code])
-                near = np.zeros((len(some), self.kernel.shape[1]), "float32")
-                if len(row):
-                    value = self.kernel[code[row, column]] * weight[column, None]
-                    starts = np.flatnonzero(np.r_[True, np.diff(row) > 0])
-                    near[row[starts]] = np.add.reduceat(value, starts)
-                for k in np.flatnonzero(near.max(axis=1) >= FLOOR):
-                    i = some[k][0]
-                    best[i] = np.maximum(best[i], near[k]) if i in best else near[k]
-        if best:
-            self.update({words[i]: len(self.table) + k for k, i in enumerate(best)})
-            self.table = np.vstack([self.table, *[np.where(v >= FLOOR, v, 0)[None] for v in best.values()]])
-
-    def texts(self, texts: list[str]) -> np.ndarray:
-        """For each text, its closest approach to each landmark."""
+                code, weight = triple_codes([p for _, p in some])
+                for (word, _), margin in zip(some, (self.model.triples[code] @ weight + self.model.bias).tolist(), strict=True):
+                    if margin > self[word]:
+                        self[word] = margin
+
+    def signs(self, texts: list[str]) -> list[list[float]]:
+        """Of each text: its highest margin, the mean of the three highest, and what near-toxic words add up to for its length."""
         if len(self) > CACHED_WORDS:
             self.clear()
-            self.table = self.table[:1]
         split = [SPACED.sub(lambda m: m[0].replace(" ", ""), t).split() for t in texts]
         self.add([w for w in set().union(*split) if w not in self])
-        out = np.zeros((len(texts), self.table.shape[1]), "float32")
-        for i, words in enumerate(split):
-            rows = {*map(self.__getitem__, words)}
-            if len(rows) > 1:
-                out[i] = self.table[list(rows)].max(axis=0)
+        low, out = self.model.bias - 1.0, []
+        for words in split:
+            high = [m for m in map(self.__getitem__, words) if m > -0.5]
+            top = sorted(high, reverse=True)[:3]
+            top += [max(low, -0.5)] * (3 - len(top))
+            out.append([top[0], sum(top) / 3, sum(m + 0.5 for m in high) / max(20, len(words)) ** 0.5])
         return out
 
 
-@dataclass
-class Model:
-    """Landmark words, their weights and bias, and the scale and shift that turn margins into probabilities."""
-
-    landmarks: list[str]
-    weights: list[float]
-    bias: float
-    scale: float
-    shift: float
+def signs(text: Column, model: Model) -> Column:
+    """The signs of toxicity in each text, as an array; the lowest there are for null and empty texts."""
 
-    def probabilities(self, near: np.ndarray) -> np.ndarray:
-        margin = near @ np.array(self.weights) + self.bias
-        return 1 / (1 + np.exp(-np.clip(self.scale * margin + self.shift, -30, 30)))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words = WordMargins(model)
+        for texts in batches:
+            yield pd.Series(words.signs(texts.fillna("").tolist()))
 
+    return F.pandas_udf(score, "array<double>")(text)
 
-def closeness(text: Column, landmarks: list[str]) -> Column:
-    """Each text's closest approach to each landmark, as an array; all 0 for null and empty texts."""
 
-    def compare(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        near = Closeness(landmarks)
-        for texts in batches:
-            yield pd.Series(list(near.texts(texts.fillna("").tolist())))
+def toxicity(text: Column, model: Model) -> Column:
+    """The probability that each text is toxic."""
+    factors = F.zip_with(signs(text, model), F.lit(list(model.weights[:-1])), lambda x, w: x * w)
+    odds = F.aggregate(factors, F.lit(float(model.weights[-1])), lambda a, x: a + x)
+    return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds))))
 
-    return F.pandas_udf(compare, "array<float>")(text)
 
+def counted_words(labelled: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+    """Words that speak for toxic texts and words of clean texts, each with the number of texts that hold it.
 
-def landmark_words(labelled: DataFrame, n: int) -> list[str]:
-    """The ``n`` words whose share of texts differs most between toxic and clean ones, against its own noise."""
-    words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), "[^a-z ]+", " "), " +"))
-    total = labelled.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
+    A word speaks for toxic texts if it is in at least six times as large a share of them
+    as of clean ones, and in so many that chance can't explain it (a G test).
+    """
+    words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", ""), r"\s+"))
+    n = labelled.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
     seen = labelled.select("toxic", F.explode(words).alias("word")).where(F.length("word").between(3, LETTERS))
     seen = seen.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean"))
-    share = (F.col("in_toxic") + F.col("in_clean")) / (total["toxic"] + total["clean"])
-    gap = F.col("in_toxic") / max(total["toxic"], 1) - F.col("in_clean") / max(total["clean"], 1)
-    return [r["word"] for r in seen.orderBy(F.desc(F.abs(gap) / F.sqrt(share)), "word").limit(n).collect()]
+    telling = F.col("in_toxic") / max(n["toxic"], 1) > 6 * (F.col("in_clean") + 0.2) / max(n["clean"], 1)
+    texts = (F.col("in_toxic") + F.col("in_clean")) / max(n["toxic"] + n["clean"], 1)
+    surprise = 2 * sum(F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) / (texts * n[k])) for c, k in (("in_toxic", "toxic"), ("in_clean", "clean")) if n[k])
+    toxic = seen.where(telling & (surprise > SURPRISE)).orderBy(F.desc("in_toxic"), "word").limit(TRAINING_WORDS)
+    clean = seen.where(~telling & (F.col("in_clean") > 0)).orderBy(F.desc("in_clean"), "word").limit(TRAINING_WORDS)
+    sums = []
+    for rows, count in ((toxic, "in_toxic"), (clean, "in_clean")):
+        total: Counter = Counter()
+        for r in rows.collect():
+            if len(plain := letters(r["word"])) > 2:
+                total[plain] += r[count]
+        sums.append(dict(total))
+    return sums[0], {w: c for w, c in sums[1].items() if w not in sums[0]}
+
+
+def fit_words(toxic: dict[str, float], clean: dict[str, float]) -> Model:
+    """The support vector machine of toxic against clean words.
+
+    Landmarks are the most frequent toxic words and the clean words closest to them.
+    """
+    words = [*toxic, *clean]
+    marks = features(sorted(toxic, key=lambda w: -toxic[w])[:LANDMARKS])
+    near = np.argsort(-kernel([*clean], marks).max(axis=1), kind="stable")[:LANDMARKS] + len(toxic)
+    marks = np.vstack([marks, features([words[i] for i in near])])
+    values, vectors = np.linalg.eigh(marks @ marks.T)
+    root = vectors / np.sqrt(np.maximum(values, 1e-2))  # in these coordinates, dot products are kernel values
+    x = np.c_[kernel(words, marks) @ root, np.ones(len(words))]
+    y = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
+    count = np.sqrt(np.r_[[*toxic.values()], [*clean.values()]])
+    cost = np.where(y > 0, count / count[y > 0].sum(), 3 * count / count[y < 0].sum())
+    w = np.zeros(x.shape[1])
+    for _ in range(30):  # squared hinge loss by Newton's method
+        short = 1 - y * (x @ w) > 0
+        z, c = x[short], cost[short]
+        new = np.linalg.solve(z.T @ (c[:, None] * z) + 1e-4 * np.eye(len(w)), z.T @ (c * y[short]))
+        if np.allclose(new, w, atol=1e-7):
+            break
+        w = new
+    return Model((marks.T @ (root @ w[:-1])).astype("float32"), float(w[-1]))
+
+
+def calibrated(model: Model, found: np.ndarray, toxic: np.ndarray) -> Model:
+    """``model`` with the weights that fit the signs found in texts to their labels: logistic regression by Newton's method."""
+    n = toxic.sum()
+    target = np.where(toxic, 1 - 1 / (n + 2), 1 / (len(toxic) - n + 2))
+    x = np.c_[found, np.ones(len(found))]
+    w, ridge = np.zeros(x.shape[1]), np.diag([0.1] * found.shape[1] + [1e-6])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        w = w - np.linalg.solve(x.T @ ((p * (1 - p) + 1e-3)[:, None] * x) + ridge, x.T @ (p - target) + ridge @ w)
+    return Model(model.triples, model.bias, tuple(w.tolist()))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit the model to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 0 or 1).
 
-    Reads at most TRAINING_TEXTS texts per class, picked by a hash of their id.
-    Without texts of both classes, every text gets the same score.
+    Reads at most TRAINING_TEXTS texts per class, picked by a hash of their id;
+    copies of a text count once. Without telling words of both classes, every
+    text gets the same score.
     """
-    known = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null").withColumn("draw", F.xxhash64("doc_id"))
+    python_workers(docs.sparkSession)
+    known = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null").distinct().withColumn("draw", F.xxhash64("doc_id"))
     picked = known.where("toxic = 1").orderBy("draw", "doc_id").limit(TRAINING_TEXTS).union(known.where("toxic = 0").orderBy("draw", "doc_id").limit(TRAINING_TEXTS))
-    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked.select("doc_id", "toxic").distinct()), "doc_id")
-    landmarks = landmark_words(labelled, LANDMARKS)
-    rows = labelled.select("toxic", closeness(F.col("text"), landmarks).alias("near")).collect() if landmarks else []
-    y = np.array([r["toxic"] * 2.0 - 1 for r in rows])
-    if len({*y}) < 2:
-        return Model(landmarks, [0.0] * len(landmarks), 0.0, 0.0, 3.0 if (y > 0).any() else -3.0)
-    near = np.array([r["near"] for r in rows])
-    # Nyström: in these coordinates, dot products are kernel values.
-    kernel = Closeness(landmarks).kernel.astype(float)
-    values, vectors = np.linalg.eigh(kernel.T @ kernel)
-    root = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
-    x = np.c_[near @ root, np.ones(len(near))]
-    cost = np.where(y > 0, 0.5 / (y > 0).mean(), 0.5 / (y < 0).mean()) / len(y)
-    w = np.zeros(x.shape[1])
-    step = 1 / (1e-3 + 2 * np.linalg.norm(x * np.sqrt(cost)[:, None], 2) ** 2)
-    for _ in range(3000):  # squared hinge loss
-        short = np.maximum(0, 1 - y * (x @ w))
-        w -= step * (1e-3 * np.r_[w[:-1], 0] - 2 * x.T @ (cost * y * short))
-    margin, scale, shift = x @ w, 1.0, 0.0
-    target = np.where(y > 0, 1 - 1 / ((y > 0).sum() + 2), 1 / ((y < 0).sum() + 2))
-    for _ in range(3000):  # Platt scaling
-        error = 1 / (1 + np.exp(-np.clip(scale * margin + shift, -30, 30))) - target
-        scale, shift = scale - 2 * (error * margin).mean(), shift - 2 * error.mean()
-    return Model(landmarks, [float(v) for v in root @ w[:-1]], float(w[-1]), float(scale), float(shift))
-
-
-def toxicity(text: Column, model: Model) -> Column:
-    """The probability that each text is toxic."""
-
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        near = Closeness(model.landmarks)
-        for texts in batches:
-            yield pd.Series(model.probabilities(near.texts(texts.fillna("").tolist())))
-
-    return F.pandas_udf(score, "double")(text)
+    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")
+    labelled = keep(labelled.select("text", "toxic").distinct())
+    toxic, clean = counted_words(labelled)
+    if not toxic or not clean:
+        return Model(np.zeros(ALPHABET**3, "float32"), 0.0)
+    model = fit_words(toxic, clean)
+    rows = labelled.select("toxic", signs(F.col("text"), model).alias("signs")).collect()
+    return calibrated(model, np.array([r["signs"] for r in rows]), np.array([r["toxic"] == 1 for r in rows]))
 
 
 def _fifth(doc_id: Column) -> Column:
@@ -205,7 +245,6 @@ def _fifth(doc_id: Column) -> Column:
 
 def trained_on(spark: SparkSession, tables_dir: str) -> Model:
     """The model of the labelled documents, without the held-out fifth."""
-    python_workers(spark)
     labels = read_table(spark, tables_dir, "labels")
     return train(read_table(spark, tables_dir, "documents"), labels.where(~_fifth(F.col("doc_id"))))
 
