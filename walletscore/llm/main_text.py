@@ -123,7 +123,7 @@ def blocks(html: str) -> list[tuple[str, int, int, int, str]]:
 def content_price(text: str, place: int, linked: int, tag: str) -> float:
     """How much more it costs to call a block boilerplate than to call it content."""
     share = min(1.0, linked / len(text))
-    return {1: 3.0, 0: -0.5, -1: -3.0, -2: -9.0}[place] + min(len(text), 200) / 80 - 3.0 * share + (0.5 if text[-1] in ".!?…" else 0) + (0.5 if tag == "h1" else 0)
+    return {1: 3.0, 0: 0.3, -1: -3.0, -2: -9.0}[place] + min(len(text), 200) / 80 - 3.0 * share + (0.5 if text[-1] in ".!?…" else 0) + (1.0 if tag == "h1" else 0)
 
 
 def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -11,7 +11,8 @@ search has two steps:
 2. Only windows whose anchor is marked are compared, by a hash of all their
    words. A wrongly marked anchor costs time, not correctness.
 
-What is left to send to the documents is a few word ranges for each.
+Copies of a whole text are found first and take no part in either step. What is
+left to send to the documents is a few word ranges for each.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ WINDOW, RUN = 13, 5
 #: Bits of the bitmap (32 MB) and in each of the pieces in which it is built.
 BITS, PIECE = 1 << 28, 32768
 CACHED_WORDS = 1_000_000
-#: Documents with repeated passages whose ranges may be broadcast: about 100 MB.
+#: Rows of small tables (repeated texts, documents with their ranges) that may be broadcast: about 100 MB.
 BROADCAST_ROWS = 2_000_000
+#: The end of a range that covers the whole text.
+WHOLE = (1 << 31) - 1
 _MIX = np.random.default_rng(3).integers(1, 1 << 63, (2, WINDOW), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -97,16 +100,26 @@ def repeated_anchors(rows: DataFrame) -> np.ndarray:
     return marked
 
 
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Word ranges of ``docs`` (doc_id, text) that a document with a smaller doc_id also has.
 
     Returns doc_id, copy (a hash of the text, which tells rows with equal ids
     apart) and ranges, an array of (start, end) in words, end exclusive, that
-    may overlap. Rows with a null id or text take no part.
+    may overlap or pass the text's end; texts of fewer words than a window keep
+    them all. Rows with a null id or text take no part.
     """
     spark = docs.sparkSession
     python_workers(spark)
-    rows = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("copy"), "text").where("doc_id is not null and text is not null")
+    every = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("copy"), "text").where("doc_id is not null and text is not null")
+    texts = every.groupBy(F.xxhash64("text").alias("key")).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    repeated = _broadcast_if_small(keep(texts.where("first_id < last_id").select("key", "first_id")))
+    every = every.join(repeated, F.xxhash64("text") == F.col("key"), "left")
+    copies = every.where("doc_id > first_id").select("doc_id", "copy", F.array(F.struct(F.lit(0).alias("start"), F.lit(WHOLE).alias("end"))).alias("ranges"))
+    rows = every.where("first_id is null or doc_id = first_id").select("doc_id", "copy", "text")
     marked = spark.sparkContext.broadcast(repeated_anchors(rows))
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,7 +136,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     # Windows that follow each other word by word become one range.
     row = Window.partitionBy("doc_id", "copy").orderBy("at")
     ranges = later.withColumn("island", F.col("at") - F.row_number().over(row)).groupBy("doc_id", "copy", "island").agg(F.min("at").alias("start"), (F.max("at") + WINDOW).alias("end"))
-    return ranges.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return ranges.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).union(copies.distinct())
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -131,7 +144,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A null or empty text has no words.
     """
-    ranges = keep(repeated_ranges(docs)).withColumnRenamed("doc_id", "in_doc").withColumnRenamed("copy", "in_copy")
+    ranges = _broadcast_if_small(keep(repeated_ranges(docs).select(F.col("doc_id").alias("in_doc"), F.col("copy").alias("in_copy"), "ranges")))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -139,7 +152,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             for text, spans in zip(pdf["text"], pdf["ranges"], strict=True):
                 words = words_of(text)
                 kept = words
-                if spans is not None:
+                if spans is not None and len(words) >= WINDOW:
                     stay = np.ones(len(words), bool)
                     for s in spans:
                         stay[s["start"] : s["end"]] = False
@@ -149,9 +162,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             frame.insert(0, "doc_id", pdf["doc_id"].to_numpy())
             yield frame
 
-    small = ranges.count() <= BROADCAST_ROWS
     same = (F.col("doc_id") == F.col("in_doc")) & (F.hash("text") == F.col("in_copy"))
-    joined = docs.select("doc_id", "text").join(F.broadcast(ranges) if small else ranges, same, "left")
+    joined = docs.select("doc_id", "text").join(ranges, same, "left")
     id_type = docs.schema["doc_id"].dataType
     rows = joined.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"), "ranges")
     return rows.mapInPandas(remove, "doc_id string, n_words long, n_removed long, kept string").withColumn("doc_id", F.col("doc_id").cast(id_type))
