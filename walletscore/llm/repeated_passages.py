@@ -31,7 +31,7 @@ from walletscore.llm.common import keep, python_workers, read_table
 WINDOW, RUN = 13, 5
 #: Bits of the bitmap (32 MB) and in each of the pieces in which it is built.
 BITS, PIECE = 1 << 28, 32768
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Rows of small tables (repeated texts, documents with their ranges) that may be broadcast: about 100 MB.
 BROADCAST_ROWS = 2_000_000
 #: The end of a range that covers the whole text.
