@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from walletscore.llm.common import keep, read_table, python_workers, tokenizer_path
 
 DIMENSIONS, BITS = 4, 8
-CACHED_CHARS, CACHED_WORDS = 40, 1_000_000
+CACHED_CHARS, CACHED_WORDS = 40, 400_000
 
 
 class WordIds(dict):

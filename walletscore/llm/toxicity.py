@@ -24,11 +24,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscore.llm.common import keep, python_workers, read_table
+from walletscore.llm.common import keep, let, python_workers, read_table
 
 #: Most labelled texts per class that training reads, words of each class it learns from, and landmark words of each class.
 TRAINING_TEXTS, TRAINING_WORDS, LANDMARKS = 3000, 20_000, 150
-#: The G statistic beyond which a word's share of toxic texts is no chance, even among a million words.
+#: The G statistic beyond which a word's share of toxic contexts is no chance, even among a million words.
 SURPRISE = 27.0
 #: Weight of a triple per letter it spans, and the widest span.
 DECAY, SPAN = 0.7, 7
@@ -36,7 +36,7 @@ DECAY, SPAN = 0.7, 7
 LETTERS = 16
 #: a to z, the word's end, and 13 signs shared by all other letters.
 ALPHABET = 40
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 #: Stretched letters, and single letters in a row, as in "i d i o t".
 REPEATED = re.compile(r"(.)\1{2,}", re.S)
 SPACED = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_](?!\S)")
@@ -157,18 +157,24 @@ def toxicity(text: Column, model: Model) -> Column:
 
 
 def counted_words(labelled: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
-    """Words that speak for toxic texts and words of clean texts, each with the number of texts that hold it.
+    """Words that speak for toxic texts and words of clean texts, each with the number of its contexts there.
 
-    A word speaks for toxic texts if it is in at least six times as large a share of them
-    as of clean ones, and in so many that chance can't explain it (a G test).
+    A context is the word before. Counting contexts rather than texts keeps the
+    words of one often-copied text from looking typical. A word speaks for
+    toxic texts if it has at least six times as large a share of their
+    contexts as of those of clean ones, and more than chance can explain (a G test).
     """
-    words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", ""), r"\s+"))
-    n = labelled.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
-    seen = labelled.select("toxic", F.explode(words).alias("word")).where(F.length("word").between(3, LETTERS))
-    seen = seen.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean"))
-    telling = F.col("in_toxic") / max(n["toxic"], 1) > 6 * (F.col("in_clean") + 0.2) / max(n["clean"], 1)
-    texts = (F.col("in_toxic") + F.col("in_clean")) / max(n["toxic"] + n["clean"], 1)
-    surprise = 2 * sum(F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) / (texts * n[k])) for c, k in (("in_toxic", "toxic"), ("in_clean", "clean")) if n[k])
+    words = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", ""), r"\s+")
+    pairs = let(words, lambda w: F.transform(w, lambda x, i: F.struct(x.alias("word"), F.when(i > 0, F.get(w, i - 1)).alias("before"))))
+    seen = labelled.select("toxic", F.explode(F.array_distinct(pairs)).alias("pair")).groupBy("pair").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least"))
+    seen = keep(seen.groupBy("pair.word").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("least")).alias("in_clean")))
+    n = seen.agg(F.sum("in_toxic").alias("toxic"), F.sum("in_clean").alias("clean")).first()
+    if not n["toxic"] or not n["clean"]:
+        return {}, {}
+    seen = seen.where(F.length("word").between(3, LETTERS))
+    telling = F.col("in_toxic") / n["toxic"] > 6 * (F.col("in_clean") + 0.2) / n["clean"]
+    share = (F.col("in_toxic") + F.col("in_clean")) / (n["toxic"] + n["clean"])
+    surprise = 2 * sum(F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) / (share * n[k])) for c, k in (("in_toxic", "toxic"), ("in_clean", "clean")))
     toxic = seen.where(telling & (surprise > SURPRISE)).orderBy(F.desc("in_toxic"), "word").limit(TRAINING_WORDS)
     clean = seen.where(~telling & (F.col("in_clean") > 0)).orderBy(F.desc("in_clean"), "word").limit(TRAINING_WORDS)
     sums = []
