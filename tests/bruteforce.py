@@ -112,9 +112,6 @@ def records_of(dump_files, tx_records):
         doc = parse_doc(body)
         if not isinstance(doc, ObjectPairs):
             continue
-        keys = [k for k, _ in doc]
-        if len(set(keys)) != len(keys):
-            continue
         for pos, (k, v) in enumerate(doc):
             if isinstance(v, list) and not isinstance(v, ObjectPairs) and v:
                 for rpos, rec in enumerate(v):

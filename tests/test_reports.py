@@ -147,3 +147,31 @@ def test_scenario_top_k_beyond_group_limit(spark, scored):
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     assert ranked_way == window_way
     assert len(window_way) == 14
+
+
+def test_histogram_edges_open_their_bin(spark):
+    from walletscore.operators.analysis import score_histogram
+
+    for top in (1, 7, 68, 100):
+        scores = spark.createDataFrame([(s,) for s in range(top + 1)], "score int")
+        want = [0] * 50
+        for s in range(top + 1):
+            want[min(49, s * 50 // top)] += 1
+        assert [r["wallets"] for r in score_histogram(scores).collect()] == want
+
+
+def test_dump_bodies_are_judged_as_a_whole(spark):
+    from walletscore.operators.ingest import classify_dump_files, dump_records
+    from walletscore.sources.tables import DumpDirectory
+
+    # Made-up bodies, some damaged on purpose.
+    bodies = {
+        "ok": '{"deposits": [{"hash": "a", "hash": "b"}], "meta": {"v": 1}, "deposits": [{"hash": "c"}, {"hash": "d"}]}',
+        "junk": '{"a": [1]}]] junk', "two": '{"a": [1]} {"b": 1}', "quotes": "{'a': [1]}", "cut": '{"a": [1]', "member": '{"a": 1}, "b": {}', "list": "[1, 2]", "none": "",
+    }
+    files = spark.createDataFrame([(f"{k}.json", v, 1, None) for k, v in bodies.items()], "file_name string, body string, landing_id long, landed_at timestamp")
+    records = spark.createDataFrame([], "file_name string, key_pos int, action_key string, record_pos int, record string, landing_id long, landed_at timestamp")
+    d = DumpDirectory(files, records)
+    status = {r["file_name"][:-5]: r["status"] for r in classify_dump_files(d).collect()}
+    assert status == {k: {"ok": "object", "list": "not_object"}.get(k, "not_json") for k in bodies}
+    assert sorted((r["key_pos"], r["record_pos"]) for r in dump_records(d).collect()) == [(0, 0), (2, 0), (2, 1)]

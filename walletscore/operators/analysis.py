@@ -214,7 +214,9 @@ def score_histogram(scores: DataFrame, bins: int = HIST_BINS) -> DataFrame:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    b = F.least(F.floor((F.col("score") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
+    # Doubled, all terms are whole numbers: a score on an edge falls into the bin that the edge opens.
+    place = F.floor((F.col("score") * 2 - int(2 * lo)) * bins / int(2 * (hi - lo)))
+    b = F.least(place + 1, F.lit(bins)).cast("int")
     counts = scores.groupBy(b.alias("bin")).agg(F.count("*").alias("wallets"))
     grid = spark.range(1, bins + 1).select(
         F.col("id").cast("int").alias("bin"),

@@ -76,26 +76,31 @@ def action_label(action_key: Column) -> Column:
 # ---------------------------------------------------------------- files ----
 
 
+# Strict JSON: Spark's readers would also take single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def classify_dump_files(d: DumpDirectory) -> DataFrame:
-    """Dump files with their parse status and parsed document.
+    """Dump files with their parse status and, for objects, their members as JSON text.
 
     status is 'object' for a body that is exactly one JSON object, 'not_json'
     when the text as a whole is not valid JSON (truncated, trailing junk,
     single quotes, empty) and 'not_object' for valid JSON of another type.
-    The VARIANT parser stops after the first value, so the wrapped-array
-    length checks reject text that continues after it.
+    Parsers stop after the first value, so the body is also read as one member
+    of a wrapping object, which any text after the value breaks or adds names
+    to. Neither step limits a body's size, and a name may occur repeatedly.
     """
-    files = spread(d.files.where(is_dump_name(F.col("file_name")))).select(
-        "file_name", "body", "landing_id", "landed_at", F.try_parse_json("body").alias("doc")
-    )
     body = F.col("body")
-    one_value = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & (
-        F.json_array_length(F.concat(F.lit("[["), body, F.lit("]]"))) == 1
+    files = spread(d.files.where(is_dump_name(F.col("file_name")))).select(
+        "file_name", "body", "landing_id", "landed_at", F.from_json("body", "map<string,string>", STRICT_JSON).alias("doc")
     )
-    valid = F.col("doc").isNotNull() & F.coalesce(one_value, F.lit(False))
+    wrapped = F.json_object_keys(F.concat(F.lit('{"x":'), body, F.lit(',"y":0}')))
+    alone = F.coalesce(wrapped == F.array(F.lit("x"), F.lit("y")), F.lit(False))
     is_object = body.rlike(r"^[ \t\n\r]*\{")
-    status = F.when(~valid, "not_json").when(~is_object, "not_object").otherwise("object")
-    return files.withColumn("status", status)
+    status = F.when(alone & is_object & F.col("doc").isNotNull(), "object").when(
+        alone & ~is_object & F.try_parse_json("body").isNotNull(), "not_object"
+    )
+    return files.withColumn("status", status.otherwise("not_json"))
 
 
 def corrupt_dump_files(d: DumpDirectory) -> DataFrame:
@@ -107,26 +112,19 @@ def corrupt_dump_files(d: DumpDirectory) -> DataFrame:
 
 def _file_records(d: DumpDirectory) -> DataFrame:
     """One row per element of every non-empty list of every readable small file."""
-    docs = classify_dump_files(d).where(F.col("status") == "object").select(
-        "file_name",
-        "landing_id",
-        "landed_at",
-        F.json_object_keys("body").alias("keys"),
-        F.try_variant_get("doc", "$", "map<string,variant>").alias("members"),
-    )
-    entries = docs.select(
-        "file_name", "landing_id", "landed_at", "keys", F.explode("members").alias("action_key", "value")
+    members = classify_dump_files(d).where(F.col("status") == "object").select(
+        "file_name", "landing_id", "landed_at", F.posexplode(F.map_entries("doc")).alias("key_pos", "member")
     )
-    lists = entries.select(
+    lists = members.select(
         "file_name",
         "landing_id",
         "landed_at",
-        (F.array_position("keys", F.col("action_key")) - 1).cast("int").alias("key_pos"),
-        "action_key",
-        F.try_variant_get("value", "$", "array<variant>").alias("items"),
+        F.col("key_pos").cast("int").alias("key_pos"),
+        F.col("member.key").alias("action_key"),
+        F.from_json("member.value", "array<string>").alias("items"),
     ).where(F.size("items") > 0)
     exploded = lists.select(
-        "file_name", "landing_id", "landed_at", "key_pos", "action_key", F.posexplode("items").alias("record_pos", "rec")
+        "file_name", "landing_id", "landed_at", "key_pos", "action_key", F.posexplode("items").alias("record_pos", "record")
     )
     return exploded.select(
         F.lit(SOURCE_FILES).alias("source"),
@@ -134,8 +132,8 @@ def _file_records(d: DumpDirectory) -> DataFrame:
         "key_pos",
         "action_key",
         F.col("record_pos").cast("int").alias("record_pos"),
-        F.to_json("rec").alias("record"),
-        F.try_variant_get("rec", "$", MEMBERS_SCHEMA).alias("m"),
+        "record",
+        F.from_json("record", MEMBERS_SCHEMA).alias("m"),
         "landing_id",
         "landed_at",
     )
@@ -207,13 +205,13 @@ def record_fields(records: DataFrame) -> DataFrame:
     Adds: has_asset, has_liquidator, has_user, has_account (member present,
     even if null), tx_hash, time_raw, epoch, amount_usd, asset,
     account_wallet, own_wallet, liquidator_wallet, user_wallet, payer_is_string,
-    payer. Drops the member struct.
+    payer. Drops the member struct and the record text, which nothing reads later.
 
     Two projections: members, then values. The optimizer keeps them apart
     because merging would evaluate the member lookups once per use instead of
     once per record.
     """
-    keep = [c for c in records.columns if c != "m"]
+    keep = [c for c in records.columns if c not in ("m", "record")]
     members = records.select(
         *keep,
         *[F.col("m").getField(m).alias(f"_{m}") for m in RECORD_MEMBERS],

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from ..operators import analysis as A
 from ..operators import ingest as I
 from ..operators.features import HEAVY_ROWS, FeatureTable, build_features
-from ..operators.scaling import fit_knots, read_saved_knots, save_knots, stored_knots
+from ..operators.scaling import MODEL_FEATURES, fit_knots, read_saved_knots, save_knots, stored_knots
 from ..operators.scoring import BASE_WEIGHTS, score, validate_weights, with_components
-from ..session import materialize
+from ..session import materialize, path_status
 from ..sources.tables import DumpDirectory
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,8 @@ class ScoringRun:
         return self.table.wallets
 
     def fit(self) -> dict[str, list[float]]:
+        if not self.knots and not self.wallets:
+            return {f: [0.0, 1.0] for f in MODEL_FEATURES}  # nothing to scale, but the columns stay the same
         if not self.knots:
             self.knots = fit_knots(self.features, self.wallets)
         return self.knots
@@ -114,10 +116,10 @@ def score_and_export(
         return A.feature_profile(run.features)
     scaler_path = os.path.join(output_dir, scaler_name)
     spark = run.transactions.sparkSession
-    try:
+    if path_status(spark, scaler_path):
         run.knots = stored_knots(read_saved_knots(spark, scaler_path), scaler_name)
         log.info("reusing stored scaler %s", scaler_path)
-    except Exception:
+    else:
         save_knots(spark, run.fit(), scaler_name, scaler_path)
         log.info("stored scaler with %d knots at %s", len(next(iter(run.knots.values()))), scaler_path)
     board = A.top_k(run.scores(weights), k).select(F.col("rank").cast("int").alias("rank"), "wallet", "score")

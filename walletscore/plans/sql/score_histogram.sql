@@ -10,7 +10,7 @@ bins AS (
     FROM score_range, range(1, 51) r(i)
 ),
 bin_counts AS (
-    SELECT CAST(least(floor((score - lo) / ((hi - lo) / 50)) + 1, 50) AS INTEGER) AS bin, count(*) AS wallets
+    SELECT CAST(least(floor((score - lo) * 50 / (hi - lo)) + 1, 50) AS INTEGER) AS bin, count(*) AS wallets
     FROM final_scores, score_range GROUP BY 1
 )
 SELECT bin, bin_lo, bin_hi, coalesce(wallets, 0) AS wallets FROM bins LEFT JOIN bin_counts USING (bin) ORDER BY bin

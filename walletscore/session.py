@@ -61,12 +61,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder; fails when the session names none."""
-    d = checkpoint_dir(spark)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder; this step needs a reliable checkpoint")
-    return d
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """'file', 'folder' or None if nothing is there, in whatever store ``path`` names. Errors of the store are raised."""
+    sc = spark.sparkContext
+    at = sc._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not store.exists(at):
+        return None
+    return "file" if store.getFileStatus(at).isFile() else "folder"
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import ingest as I
 from ..operators.features import exact_sum
 from ..plans.incremental import STORED_COLUMNS, as_transactions
+from ..session import path_status
 from ..sources.tables import TX_RECORDS_SCHEMA, DumpDirectory
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def record_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     reader = spark.readStream.schema(TX_RECORDS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
+    if path_status(spark, path) == "file":
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -58,11 +59,10 @@ def log_path(table_dir: str) -> str:
 def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
     """All legs appended so far (empty when nothing has been written)."""
     path = log_path(table_dir)
-    try:
+    if path_status(spark, path):
         return spark.read.parquet(path).select(*STORED_COLUMNS)
-    except Exception:
-        schema = "file_name string, key_pos int, record_pos int, leg int, wallet string, tx_hash string, timestamp timestamp, action_type string, amountUSD double, asset string, relation string"
-        return spark.createDataFrame([], schema)
+    schema = "file_name string, key_pos int, record_pos int, leg int, wallet string, tx_hash string, timestamp timestamp, action_type string, amountUSD double, asset string, relation string"
+    return spark.createDataFrame([], schema)
 
 
 def transactions_table(spark: SparkSession, table_dir: str) -> DataFrame:
