@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from walletscore.session import checkpoint_dir, materialize
 
 #: Rows per Arrow batch sent to Python; whole texts can be long, so batches are kept small.
-TEXTS_PER_BATCH = 1000
+TEXTS_PER_BATCH = 200
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
