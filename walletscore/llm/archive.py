@@ -20,7 +20,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscore.llm.common import new_path, read_table
+from walletscore.llm.common import let, new_path, read_table
 
 #: The alphabet of RFC 4648 base 32.
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -28,15 +28,14 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def base32_sha1(payload: Column) -> Column:
     """The SHA-1 of ``payload`` in upper-case base 32 (32 characters, no padding)."""
-    digest = F.sha1(payload)
 
-    def four(i: Column) -> Column:
+    def four(digest: Column, i: Column) -> Column:
         # Five hex digits are twenty bits: four letters.
         bits = F.conv(F.substring(digest, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
-        letter = [F.substring(F.lit(BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)]
-        return F.concat(*letter)
+        return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)])
 
-    return F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(7)), four))
+    # Bound once: written into the inner function, the digest would be computed for every letter.
+    return let(F.sha1(payload), lambda digest: F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: four(digest, i))))
 
 
 def _lines(*fields: tuple[str, Column]) -> Column:
