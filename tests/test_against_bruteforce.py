@@ -46,11 +46,10 @@ def test_duplicate_count_matches(case):
     assert dup["rows_after"] == len(expected)
 
 
-@pytest.mark.parametrize("heavy_rows", [1_000_000, 40])
-def test_features_match(case, heavy_rows):
+def test_features_match(case):
     _, d, expected, _, _ = case
     want = B.features(expected)
-    table = build_features(I.load_transactions(d), heavy_rows=heavy_rows)
+    table = build_features(I.load_transactions(d))
     got = {r["wallet"]: r for r in table.base.collect()}
     assert set(got) == set(want)
     for w, f in want.items():

@@ -1,12 +1,11 @@
 """Per-wallet behavioural features from clean transactions.
 
-Every per-wallet quantity is one grouped aggregate (sums, counts, extremes,
-standard deviation, distinct days and assets, median gap), so the whole
-feature table costs one shuffle of the transactions by wallet. The gap between
-consecutive transactions needs an ordered window; a wallet with more than
-``heavy_rows`` transactions is cut into time slices so that no single task
-sorts all of its rows, and its median gap comes from exact distributed order
-statistics instead of an in-memory buffer.
+The transactions are dealt out once by (wallet, time, hash) in even ranges, so
+a wallet with very many rows lies in several partitions. A small table with one
+row per wallet and partition (``spans``) carries over what a partition needs
+from the others: the last time before it, and the range of the wallet's
+amounts. Everything else is one grouped aggregate that combines rows before it
+sends them.
 
 Population statistics (minimum flow, 99th percentiles) are exact and reach
 the driver as a handful of scalars.
@@ -14,19 +13,17 @@ the driver as a handful of scalars.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import micros, utc_day
+from ..functions.time import micros
 from ..session import materialize
 from . import quantiles as Q
 
 EPS = 1e-9
 MICROS_PER_DAY = 86_400_000_000
-# Wallets with more transactions than this take the split (skew-safe) path.
-HEAVY_ROWS = 1_000_000
-# Time slices per heavy_rows transactions of a heavy wallet.
-SLICES_PER_BLOCK = 4
 
 CORE_ACTIONS = {"deposit": "raw_deposits_usd", "borrow": "raw_borrows_usd", "repay": "repays_usd", "withdraw": "withdraws_usd"}
 
@@ -70,132 +67,110 @@ CAP_PERCENT = 99
 # ------------------------------------------------------------------ gaps ---
 
 
-def heavy_wallets(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """Wallets with more than ``heavy_rows`` transactions and their time slicing.
+def in_time_order(transactions: DataFrame) -> DataFrame:
+    """The columns that features need, dealt out by (wallet, time, hash), with ``us`` and the partition, ``part``.
 
-    Columns: wallet, n, slice_origin, slice_width (microseconds). At most
-    rows / heavy_rows wallets qualify, so the table is small by construction.
+    Partitions hold even shares of the rows, whoever they belong to. The table
+    is pinned, so that ``part`` stays the same for all readers.
     """
-    us = micros(F.col("timestamp"))
-    sizes = transactions.groupBy("wallet").agg(F.count("*").alias("n"), F.min(us).alias("lo"), F.max(us).alias("hi"))
-    slices = F.ceil(F.col("n") / F.lit(heavy_rows)) * F.lit(SLICES_PER_BLOCK)
-    return sizes.where(F.col("n") > heavy_rows).select(
-        "wallet",
-        "n",
-        F.col("lo").alias("slice_origin"),
-        F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / slices), F.lit(1)).cast("long").alias("slice_width"),
-    )
+    rows = transactions.select("wallet", "tx_hash", "action_type", "amountUSD", "asset", micros(F.col("timestamp")).alias("us"))
+    return materialize(rows.repartitionByRange("wallet", "us", "tx_hash").withColumn("part", F.spark_partition_id()))
 
 
-def _small_side(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= Q.MAX_BROADCAST_HITS else df
+def spans(ordered: DataFrame) -> DataFrame:
+    """One row per wallet and partition that holds rows of it.
 
-
-def with_previous_time(transactions: DataFrame, heavy: DataFrame | None = None, heavy_count: int = 0) -> DataFrame:
-    """Transactions with ``us`` and ``prev_us``: the wallet's previous transaction time.
-
-    Order is timestamp, then tx_hash in binary order. For heavy wallets the
-    window runs per time slice and each slice's first row takes the last time
-    of the preceding non-empty slice. Adds ``is_heavy``.
+    ``before_us`` is the wallet's last time in earlier partitions; ``low``,
+    ``high`` and ``centre`` describe all amounts of the wallet. ``centre`` only
+    has to lie near their mean, and be the same for any partitioning.
     """
-    rows = transactions.withColumn("us", micros(F.col("timestamp")))
-    if heavy is None or heavy_count == 0:
-        w = Window.partitionBy("wallet").orderBy("us", "tx_hash")
-        return rows.withColumn("prev_us", F.lag("us").over(w)).withColumn("is_heavy", F.lit(False))
-    cut = heavy.select("wallet", "slice_origin", "slice_width")
-    rows = rows.join(_small_side(cut, heavy_count), "wallet", "left")
-    rows = rows.withColumn(
-        "slice",
-        F.coalesce(F.floor((F.col("us") - F.col("slice_origin")) / F.col("slice_width")), F.lit(0)).cast("long"),
-    ).withColumn("is_heavy", F.col("slice_origin").isNotNull())
-    w = Window.partitionBy("wallet", "slice").orderBy("us", "tx_hash")
-    rows = rows.withColumn("prev_us", F.lag("us").over(w))
-    ends = rows.where("is_heavy").groupBy("wallet", "slice").agg(F.max("us").alias("end_us"))
-    ends = ends.select(
-        "wallet", "slice", F.lag("end_us").over(Window.partitionBy("wallet").orderBy("slice")).alias("prev_end")
+    amount = F.col("amountUSD")
+    ends = ordered.groupBy("wallet", "part").agg(
+        F.max("us").alias("end_us"),
+        F.min(amount).alias("low"),
+        F.max(amount).alias("high"),
+        F.try_sum(amount.try_cast("decimal(28,6)")).alias("total"),
+        F.count("*").alias("n"),
+    )
+    whole = Window.partitionBy("wallet")
+    mean = F.try_sum("total").over(whole).cast("double") / F.sum("n").over(whole)
+    return ends.select(
+        "wallet",
+        "part",
+        F.lag("end_us").over(whole.orderBy("part")).alias("before_us"),
+        F.min("low").over(whole).alias("low"),
+        F.max("high").over(whole).alias("high"),
+        F.coalesce(mean, F.lit(0.0)).alias("centre"),
     )
-    # At most SLICES_PER_BLOCK * (rows / heavy_rows + heavy wallets) rows.
-    rows = rows.join(_small_side(ends, Q.MAX_BROADCAST_HITS), ["wallet", "slice"], "left")
-    rows = rows.withColumn("prev_us", F.coalesce("prev_us", "prev_end"))
-    return rows.drop("slice_origin", "slice_width", "slice", "prev_end")
-
-
-def gap_seconds() -> Column:
-    return (F.col("us") - F.col("prev_us")) / F.lit(1e6)
 
 
-def find_heavy(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> tuple[DataFrame | None, int]:
-    """Heavy wallets (pinned) and how many there are.
+def with_previous_time(ordered: DataFrame) -> DataFrame:
+    """Adds ``prev_us``, the time of the wallet's previous transaction, and the columns of ``spans``.
 
-    A table with no more rows than ``heavy_rows`` cannot hold a heavy wallet,
-    so the per-wallet count pass is skipped for it.
+    Order is timestamp, then tx_hash in binary order.
     """
-    if transactions.count() <= heavy_rows:
-        return None, 0
-    heavy = materialize(heavy_wallets(transactions, heavy_rows))
-    return heavy, heavy.count()
+    here = Window.partitionBy("wallet", "part").orderBy("us", "tx_hash")
+    rows = ordered.join(spans(ordered), ["wallet", "part"])
+    return rows.withColumn("prev_us", F.coalesce(F.lag("us").over(here), F.col("before_us")))
 
 
-def transaction_gaps(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """(wallet, tx_hash, gap_seconds): seconds since the wallet's previous transaction."""
-    heavy, heavy_count = find_heavy(transactions, heavy_rows)
-    rows = with_previous_time(transactions, heavy, heavy_count)
-    return rows.select("wallet", "tx_hash", gap_seconds().alias("gap_seconds"))
+def gap_seconds() -> Column:
+    return (F.col("us") - F.col("prev_us")) / F.lit(1e6)
 
 
-def heavy_median_gaps(rows: DataFrame, heavy: DataFrame, heavy_count: int) -> DataFrame:
-    """Exact median gap in hours of heavy wallets, by distributed order statistics."""
-    gaps = rows.where(F.col("is_heavy") & F.col("prev_us").isNotNull()).select(
-        "wallet", (gap_seconds() / F.lit(3600.0)).alias("gap_h")
-    )
-    # Wallet k has n - 1 gaps; the median sits at ranks floor((k-1)/2), ceil((k-1)/2).
-    k = F.col("n") - 1
-    targets = heavy.select("wallet", k.alias("k")).where("k > 0").select(
-        "wallet", F.explode(F.array_distinct(F.array(F.floor((F.col("k") - 1) / 2), F.ceil((F.col("k") - 1) / 2)))).alias("rank")
-    )
-    total = heavy.agg(F.sum("n")).first()[0] or 0
-    stats = Q.grouped_order_statistics(gaps, "wallet", "gap_h", targets, int(total))
-    return stats.groupBy("wallet").agg((F.sum("gap_h") / F.count("*")).alias("heavy_median"))
+def transaction_gaps(transactions: DataFrame) -> DataFrame:
+    """(wallet, tx_hash, gap_seconds): seconds since the wallet's previous transaction."""
+    return with_previous_time(in_time_order(transactions)).select("wallet", "tx_hash", gap_seconds().alias("gap_seconds"))
 
 
 # -------------------------------------------------------------- features ---
 
 
-# Amounts below this magnitude are summed as exact decimals (12 places); the
-# sum then does not depend on how rows were partitioned or merged. Larger
-# values, never real USD amounts, are summed as doubles beside them.
-EXACT_SUM_BELOW = 1e15
+def power_of_two(x: Column) -> Column:
+    """The power of two next to ``x`` > 0; 1 for 0. Dividing by it loses no digits."""
+    return F.when(x > 0, F.pow(F.lit(2.0), F.floor(F.log2(x)))).otherwise(F.lit(1.0))
 
 
 def exact_sum(x: Column) -> Column:
-    """Sum of doubles that is the same for any row order or partitioning."""
-    small = F.when(F.abs(x) < F.lit(EXACT_SUM_BELOW), x.cast("decimal(38,12)"))
-    large = F.when(F.abs(x) >= F.lit(EXACT_SUM_BELOW), x)
-    return F.coalesce(F.sum(small).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(large), F.lit(0.0))
-
-
-def _sum_of(action: str) -> Column:
-    return exact_sum(F.when(F.col("action_type") == action, F.col("amountUSD")))
+    """Sum of values of at most about 2 in size, the same for any row order: 26 decimal places, up to 10^11 rows."""
+    return F.coalesce(F.sum(x.cast("decimal(28,26)")).cast("double"), F.lit(0.0))
 
 
 def activity(rows: DataFrame) -> DataFrame:
-    """The per-wallet aggregate behind every base feature (one shuffle by wallet).
+    """The per-wallet aggregate behind every base feature.
+
+    ``rows`` come from ``with_previous_time``; the table must hold one row per
+    tx_hash, as load_transactions guarantees. Amounts are summed in units of
+    the wallet's largest one, and their squared distances from ``centre`` in
+    units of the wallet's spread, so sums are exact at any magnitude.
 
-    ``rows`` are transactions with ``us``, ``prev_us`` and ``is_heavy``; the
-    table must hold one row per tx_hash, as load_transactions guarantees.
+    The median keeps one counter per distinct gap. Those stay few however busy
+    a wallet is: d different gaps of whole seconds span d * d / 2 seconds.
     """
-    gap_h = gap_seconds() / F.lit(3600.0)
-    return rows.groupBy("wallet").agg(
+    unit = power_of_two(F.greatest(F.abs("low"), F.abs("high")))
+    spread = power_of_two(F.col("high") / F.col("unit") - F.col("low") / F.col("unit"))
+    rows = rows.withColumn("unit", unit).withColumn("spread", spread)
+    share = F.col("amountUSD") / F.col("unit")
+    off = (share - F.col("centre") / F.col("unit")) / F.col("spread")
+    sums = rows.withColumn("share", share).withColumn("off", F.when(F.col("low") < F.col("high"), off).otherwise(F.lit(0.0)))
+    totals = sums.groupBy("wallet").agg(
         F.count("*").alias("tx_count"),
-        *[_sum_of(a).alias(name) for a, name in CORE_ACTIONS.items()],
+        *[exact_sum(F.when(F.col("action_type") == a, F.col("share"))).alias(name) for a, name in CORE_ACTIONS.items()],
         F.count_if(F.col("action_type") == "liquidated_event").alias("liquidation_count"),
         F.min("us").alias("first_us"),
         F.max("us").alias("last_us"),
-        F.size(F.collect_set(utc_day(F.col("timestamp")))).cast("long").alias("unique_active_days"),
+        F.size(F.collect_set(F.floor(F.col("us") / F.lit(MICROS_PER_DAY)))).cast("long").alias("unique_active_days"),
         F.size(F.collect_set("asset")).cast("long").alias("asset_diversity"),
-        F.coalesce(F.stddev_samp("amountUSD"), F.lit(0.0)).alias("usd_amount_std"),
-        F.median(F.when(~F.col("is_heavy"), gap_h)).alias("light_median"),
+        F.median(gap_seconds() / F.lit(3600.0)).alias("median_tx_gap_hours"),
+        exact_sum(F.col("off")).alias("off"),
+        exact_sum(F.col("off") * F.col("off")).alias("off_squared"),
+        F.max("unit").alias("unit"),
+        F.max("spread").alias("spread"),
     )
+    n = F.col("tx_count")
+    variance = F.greatest(F.col("off_squared") - F.col("off") * F.col("off") / n, F.lit(0.0)) / (n - 1)
+    std = F.when(n > 1, F.sqrt(variance) * F.col("spread") * F.col("unit")).otherwise(F.lit(0.0))
+    return totals.withColumns({name: F.col(name) * F.col("unit") for name in CORE_ACTIONS.values()}).withColumn("usd_amount_std", std)
 
 
 def base_features(agg: DataFrame) -> DataFrame:
@@ -244,23 +219,28 @@ def p99_caps(logs: DataFrame, n: int) -> dict[str, float]:
     if n == 0:
         return {}
     lo, hi, frac = Q.interpolation_points(CAP_PERCENT * (n - 1), 100)
-    stats = Q.column_order_statistics(logs, {c: [lo, hi] for c in LOG_COLUMNS}, n)
+    stats = Q.column_order_statistics(logs, {c: [lo, hi] for c in LOG_COLUMNS})
     return {c: Q.interpolate(stats[c][lo], stats[c][hi], frac) for c in LOG_COLUMNS}
 
 
 class FeatureTable:
     """Wallet features of one transactions table.
 
-    ``base`` holds the 14 base features (plus repays_usd and withdraws_usd)
-    and is pinned; the population statistics (wallet count, minimum flow,
-    percentile caps) are computed from it on first use, each in one pass.
+    ``rows`` holds the 14 base features (plus repays_usd and withdraws_usd),
+    not yet computed, so a job that reads one of them computes no other.
+    ``base`` is the same table, pinned on first use; the population statistics
+    (wallet count, minimum flow, percentile caps) come from it.
     """
 
-    def __init__(self, base: DataFrame):
-        self.base = base
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
         self._stats: tuple[int, float | None] | None = None
         self._caps: dict[str, float] | None = None
 
+    @cached_property
+    def base(self) -> DataFrame:
+        return materialize(self.rows)
+
     def _population(self) -> tuple[int, float | None]:
         if self._stats is None:
             row = self.base.agg(F.count("*").alias("n"), F.min("net_collateral_flow").alias("fmin")).first()
@@ -295,25 +275,11 @@ class FeatureTable:
         return logs.select("wallet", *[c for c in FEATURE_COLUMNS if c not in LOG_COLUMNS], *capped)
 
 
-def build_features(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> FeatureTable:
-    """All wallet features of a transactions table.
+def build_features(transactions: DataFrame) -> FeatureTable:
+    """All wallet features of a transactions table. Empty input gives an empty table with the same schema."""
+    return FeatureTable(base_features(activity(with_previous_time(in_time_order(transactions)))))
 
-    One shuffle by wallet builds the per-wallet aggregate, which is pinned and
-    then read for the population minimum and the percentile caps. Empty input
-    gives an empty table with the same schema.
-    """
-    heavy, heavy_count = find_heavy(transactions, heavy_rows)
-    rows = with_previous_time(transactions, heavy, heavy_count)
-    agg = activity(rows)
-    if heavy_count:
-        agg = agg.join(F.broadcast(heavy_median_gaps(rows, heavy, heavy_count)), "wallet", "left").withColumn(
-            "median_tx_gap_hours", F.coalesce("light_median", "heavy_median")
-        )
-    else:
-        agg = agg.withColumn("median_tx_gap_hours", F.col("light_median"))
-    return FeatureTable(materialize(base_features(agg)))
-
-
-def wallet_features(transactions: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+
+def wallet_features(transactions: DataFrame) -> DataFrame:
     """wallet and the 20 features; see build_features."""
-    return build_features(transactions, heavy_rows).features
+    return build_features(transactions).features

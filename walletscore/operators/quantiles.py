@@ -1,15 +1,10 @@
 """Exact order statistics (the k-th smallest value) without one giant task.
 
-Percentile caps, scaler knots and medians all reduce to "the value at rank k
-of a column, or of each group". Two exact ways are provided:
-
-* small inputs: sort each column's values in one aggregate buffer and keep
-  only the requested ranks; the buffer is bounded by ``local_limit`` values;
-* large inputs or huge groups: range-partition the rows by (key, value), sort
-  within partitions, number rows inside each partition, derive every
-  partition's starting rank per key from a tiny per-partition count table, and
-  join the few wanted positions back. No task ever holds more than one range
-  partition, however skewed the keys are.
+Percentile caps and scaler knots reduce to "the value at rank k of a column".
+Equal values are counted first, so however many rows share a value, it is one
+row from then on. The counts are dealt out in ranges by (column, value); running
+counts inside each range, plus the sizes of the ranges before it, tell which
+ranks every value covers. Only the values at the wanted ranks reach the driver.
 
 Interpolation between two ranks is done by the callers, with the rational
 position computed in integers, so that a position meant to be whole is whole.
@@ -24,77 +19,38 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-# Largest number of values gathered into one aggregate buffer per column.
-LOCAL_LIMIT = 2_000_000
-# Target rows per range partition on the distributed path.
-ROWS_PER_PARTITION = 1_000_000
-# Hits (wanted positions) are broadcast up to this many rows.
-MAX_BROADCAST_HITS = 1_000_000
-
 
-def grouped_order_statistics(values: DataFrame, key: str, value: str, targets: DataFrame, rows: int) -> DataFrame:
-    """Values at given 0-based ranks within each key, exactly.
-
-    ``values`` has columns ``key`` and ``value`` (no NULL values); ``targets``
-    has ``key`` and ``rank``; ``rows`` is the row count of ``values`` and only
-    sizes the partitions. Returns (key, rank, value), one row per target whose
-    rank exists.
-    """
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    ordered = (
-        values.select(key, value)
-        .repartitionByRange(parts, key, value)
-        .sortWithinPartitions(key, value)
-        .select(key, value, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+def value_ranks(values: DataFrame) -> DataFrame:
+    """(feature, value, first, last): the 0-based ranks that each distinct value takes among its feature's values."""
+    counts = values.groupBy("feature", "value").agg(F.count("*").alias("n"))
+    # Pinned, so that the sizes and the running counts see the same ranges.
+    ranges = materialize(counts.repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("feature", "part").agg(F.sum("n").alias("size"))
+    starts = sizes.select("feature", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    so_far = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("start") + F.col("so_far")
+    return (
+        ranges.withColumn("so_far", F.sum("n").over(so_far))
+        .join(starts, ["feature", "part"])
+        .select("feature", "value", (end - F.col("n")).alias("first"), (end - 1).alias("last"))
     )
-    # Pin the layout: the counts and the final lookup must see the same
-    # partitions and positions even if a task is retried.
-    ordered = materialize(ordered)
-    blocks = ordered.groupBy("_pid", key).agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    hits = (
-        targets.select(key, "rank")
-        .join(blocks, key)
-        .where((F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_n")))
-        .select(key, "rank", "_pid", (F.col("_first") + F.col("rank") - F.col("_before")).alias("_mid"))
-    )
-    if hits.count() <= MAX_BROADCAST_HITS:
-        hits = F.broadcast(hits)
-    return ordered.join(hits, ["_pid", "_mid", key]).select(key, "rank", value)
-
 
-def column_order_statistics(
-    df: DataFrame, ranks: Mapping[str, Iterable[int]], n: int, local_limit: int = LOCAL_LIMIT
-) -> dict[str, dict[int, float]]:
-    """For each column, the values at the given 0-based ranks (NULLs excluded).
 
-    ``n`` is the number of non-null values per column (all columns alike).
-    Only the requested values reach the driver.
-    """
-    wanted = {c: sorted(set(int(r) for r in rs)) for c, rs in ranks.items()}
-    if n == 0 or not wanted:
-        return {c: {} for c in wanted}
-    spark = df.sparkSession
-    if n <= local_limit:
-        sorted_cols = df.agg(*[F.sort_array(F.collect_list(F.col(c).cast("double"))).alias(c) for c in wanted])
-        per_column = sorted_cols.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("values")) for c in wanted])).alias("p")
-        ).select("p.*")
-        # The wanted ranks travel as data, one small row per column.
-        targets = spark.createDataFrame([(c, rs) for c, rs in wanted.items()], "feature string, ranks array<int>")
-        picked = per_column.join(F.broadcast(targets), "feature").select(
-            "feature", "ranks", F.transform("ranks", lambda r: F.element_at("values", r + 1)).alias("picked")
-        )
-        return {r["feature"]: dict(zip(r["ranks"], r["picked"])) for r in picked.collect()}
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in wanted]))
-    ).select("col.*").where(F.col("value").isNotNull())
-    targets = spark.createDataFrame([(c, r) for c, rs in wanted.items() for r in rs], "feature string, rank long")
-    found = grouped_order_statistics(long, "feature", "value", targets, n * len(wanted)).collect()
+def column_order_statistics(df: DataFrame, ranks: Mapping[str, Iterable[int]]) -> dict[str, dict[int, float]]:
+    """For each column, the values at the given 0-based ranks (NULLs excluded); ranks past the end are left out."""
+    wanted = {c: sorted({int(r) for r in rs}) for c, rs in ranks.items()}
+    if not wanted:
+        return {}
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in wanted]))
+    values = df.select(pairs.alias("p")).select("p.*").where(F.col("value").isNotNull())
+    # One small row per column, which travels as data.
+    targets = df.sparkSession.createDataFrame(list(wanted.items()), "feature string, ranks array<long>")
+    hits = F.filter("ranks", lambda r: (r >= F.col("first")) & (r <= F.col("last")))
+    found = value_ranks(values).join(F.broadcast(targets), "feature").select("feature", "value", F.explode(hits).alias("rank"))
     out: dict[str, dict[int, float]] = {c: {} for c in wanted}
-    for rec in found:
-        out[rec["feature"]][rec["rank"]] = rec["value"]
+    for r in found.collect():
+        out[r["feature"]][r["rank"]] = r["value"]
     return out
 
 

@@ -46,7 +46,7 @@ def fit_knots(features: DataFrame, n: int, columns: Sequence[str] = MODEL_FEATUR
     m = knot_count(n)
     points = [(0, 0, 0.0)] if m == 1 else [Q.interpolation_points(j * (n - 1), m - 1) for j in range(m)]
     ranks = sorted({r for lo, hi, _ in points for r in (lo, hi)})
-    stats = Q.column_order_statistics(features, {c: ranks for c in columns}, n)
+    stats = Q.column_order_statistics(features, {c: ranks for c in columns})
     return {c: [Q.interpolate(stats[c][lo], stats[c][hi], f) for lo, hi, f in points] for c in columns}
 
 

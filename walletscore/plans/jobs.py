@@ -23,7 +23,7 @@ from ..operators import features as FT
 from ..operators import ingest as I
 from ..operators import scaling as S
 from ..operators import scoring as SC
-from ..session import checkpoint_dir, materialize
+from ..session import checkpoint_dir
 from ..sources.tables import read_dump_directory, read_stored_knots, read_weight_sets, table_path
 from . import incremental as INC
 from . import scoring as P
@@ -200,7 +200,7 @@ def _prepared(spark: SparkSession, tables_dir: str) -> P.ScoringRun:
 
 
 def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _prepared(spark, tables_dir).table.base
+    return _prepared(spark, tables_dir).table.rows
 
 
 def wallet_tx_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def usd_amount_std(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tx_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds since the same wallet's previous transaction, for every transaction."""
-    return FT.transaction_gaps(materialize(I.load_transactions(_dir(spark, tables_dir))))
+    return FT.transaction_gaps(I.load_transactions(_dir(spark, tables_dir)))
 
 
 def median_tx_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,7 +461,7 @@ def distinct_wallets_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def median_tx_gap_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.median_gap(materialize(I.load_transactions(_dir(spark, tables_dir))))
+    return X.median_gap(I.load_transactions(_dir(spark, tables_dir)))
 
 
 # ------------------------------------------------------------ incremental ---

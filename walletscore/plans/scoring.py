@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import analysis as A
 from ..operators import ingest as I
-from ..operators.features import HEAVY_ROWS, FeatureTable, build_features
+from ..operators.features import FeatureTable, build_features
 from ..operators.scaling import MODEL_FEATURES, fit_knots, read_saved_knots, save_knots, stored_knots
 from ..operators.scoring import BASE_WEIGHTS, score, validate_weights, with_components
 from ..session import materialize, path_status
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class ScoringRun:
-    """Pinned transactions and features of one dump directory, plus fitted knots."""
+    """Transactions and features of one dump directory, plus fitted knots."""
 
     transactions: DataFrame
     table: FeatureTable
@@ -58,10 +58,10 @@ class ScoringRun:
         return with_components(self.features, self.fit())
 
 
-def prepare(d: DumpDirectory, unit: str = "auto", heavy_rows: int = HEAVY_ROWS) -> ScoringRun:
-    """Load and pin the transactions, then build and pin the wallet features."""
-    transactions = materialize(I.load_transactions(d, unit))
-    return ScoringRun(transactions, build_features(transactions, heavy_rows))
+def prepare(d: DumpDirectory, unit: str = "auto") -> ScoringRun:
+    """Load the transactions and set up the wallet features, which are pinned when first needed as a whole."""
+    transactions = I.load_transactions(d, unit)
+    return ScoringRun(transactions, build_features(transactions))
 
 
 def wallet_scores(d: DumpDirectory, weights: Mapping[str, float] = BASE_WEIGHTS, unit: str = "auto") -> DataFrame:

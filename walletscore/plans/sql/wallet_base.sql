@@ -1,6 +1,5 @@
 -- Shared per-wallet steps over clean transactions: base features (USD sums
--- exact as decimals, so no row order changes them), log
--- transforms before capping, 99th-percentile caps and the final features.
+-- with error compensation), log transforms before capping, 99th-percentile caps and the final features.
 -- Continues the WITH list of clean_transactions.
 ,
 gaps AS (
@@ -15,10 +14,10 @@ wallet_gaps AS (
 wallet_sums AS (
     SELECT wallet,
            count(*) AS tx_count,
-           coalesce(CAST(sum(CAST(amountUSD AS DECIMAL(38, 12))) FILTER (WHERE action_type = 'deposit' AND abs(amountUSD) < 1e15) AS DOUBLE), 0.0) + coalesce(sum(amountUSD) FILTER (WHERE action_type = 'deposit' AND abs(amountUSD) >= 1e15), 0.0) AS raw_deposits_usd,
-           coalesce(CAST(sum(CAST(amountUSD AS DECIMAL(38, 12))) FILTER (WHERE action_type = 'borrow' AND abs(amountUSD) < 1e15) AS DOUBLE), 0.0) + coalesce(sum(amountUSD) FILTER (WHERE action_type = 'borrow' AND abs(amountUSD) >= 1e15), 0.0) AS raw_borrows_usd,
-           coalesce(CAST(sum(CAST(amountUSD AS DECIMAL(38, 12))) FILTER (WHERE action_type = 'repay' AND abs(amountUSD) < 1e15) AS DOUBLE), 0.0) + coalesce(sum(amountUSD) FILTER (WHERE action_type = 'repay' AND abs(amountUSD) >= 1e15), 0.0) AS repays_usd,
-           coalesce(CAST(sum(CAST(amountUSD AS DECIMAL(38, 12))) FILTER (WHERE action_type = 'withdraw' AND abs(amountUSD) < 1e15) AS DOUBLE), 0.0) + coalesce(sum(amountUSD) FILTER (WHERE action_type = 'withdraw' AND abs(amountUSD) >= 1e15), 0.0) AS withdraws_usd,
+           coalesce(fsum(amountUSD) FILTER (WHERE action_type = 'deposit'), 0.0) AS raw_deposits_usd,
+           coalesce(fsum(amountUSD) FILTER (WHERE action_type = 'borrow'), 0.0) AS raw_borrows_usd,
+           coalesce(fsum(amountUSD) FILTER (WHERE action_type = 'repay'), 0.0) AS repays_usd,
+           coalesce(fsum(amountUSD) FILTER (WHERE action_type = 'withdraw'), 0.0) AS withdraws_usd,
            count(*) FILTER (WHERE action_type = 'liquidated_event') AS liquidation_count,
            CAST(floor((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 86400000000.0) AS BIGINT) AS account_age_days,
            count(DISTINCT floor(epoch_us("timestamp") / 86400000000.0)) AS unique_active_days,

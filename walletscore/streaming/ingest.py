@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import ingest as I
-from ..operators.features import exact_sum
+from ..operators.features import CORE_ACTIONS
 from ..plans.incremental import STORED_COLUMNS, as_transactions
 from ..session import path_status
 from ..sources.tables import TX_RECORDS_SCHEMA, DumpDirectory
@@ -71,21 +71,35 @@ def transactions_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def wallet_totals(transactions: DataFrame) -> DataFrame:
-    """Running per-wallet activity totals over a transactions table."""
-    def usd(action: str):
-        return exact_sum(F.when(F.col("action_type") == action, F.col("amountUSD")))
-
-    return transactions.groupBy("wallet").agg(
-        F.count("*").alias("tx_count"),
-        usd("deposit").alias("raw_deposits_usd"),
-        usd("borrow").alias("raw_borrows_usd"),
-        usd("repay").alias("repays_usd"),
-        usd("withdraw").alias("withdraws_usd"),
-        F.count_if(F.col("action_type") == I.LIQUIDATED_EVENT).alias("liquidation_count"),
+    """Running per-wallet activity totals over a transactions table.
+
+    Amounts are first summed with those of similar size, as exact decimals in
+    units of a power of two, and these few sums are then added in order of
+    size: no arrival order changes a total.
+    """
+    size = F.when(F.col("amountUSD") != 0, F.floor(F.log2(F.abs("amountUSD")) / 16) * 16).otherwise(F.lit(0))
+    unit = F.pow(F.lit(2.0), F.col("size"))
+    share = (F.col("amountUSD") / unit).cast("decimal(28,20)")
+    by_size = transactions.withColumn("size", size).groupBy("wallet", "size").agg(
+        F.count("*").alias("n"),
+        *[F.sum(F.when(F.col("action_type") == a, share)).cast("double").alias(name) for a, name in CORE_ACTIONS.items()],
+        F.count_if(F.col("action_type") == I.LIQUIDATED_EVENT).alias("liquidations"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
 
+    def total(name: str):
+        parts = F.sort_array(F.collect_list(F.struct("size", (F.coalesce(name, F.lit(0.0)) * unit).alias("usd"))))
+        return F.aggregate(parts, F.lit(0.0), lambda acc, p: acc + p["usd"]).alias(name)
+
+    return by_size.groupBy("wallet").agg(
+        F.sum("n").alias("tx_count"),
+        *[total(name) for name in CORE_ACTIONS.values()],
+        F.sum("liquidations").alias("liquidation_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
 
 def _winners(legs: DataFrame, hashes: DataFrame) -> DataFrame:
     """Current winning leg of each given hash (semi-join first, so only those hashes aggregate)."""
