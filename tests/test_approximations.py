@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from walletscore.operators import approx as X
@@ -12,8 +13,9 @@ from walletscore.plans import scoring as P
 from walletscore.sources.tables import read_dump_directory
 
 
-def test_knots_distinct_and_median_within_bounds(spark, data_root):
-    d = read_dump_directory(spark, os.path.join(data_root, "odd"))
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_knots_distinct_and_median_within_bounds(spark, data_root, tables):
+    d = read_dump_directory(spark, os.path.join(data_root, tables))
     run = P.prepare(d)
     n = run.wallets
     approx = X.approx_knots(run.features, n)
@@ -25,8 +27,8 @@ def test_knots_distinct_and_median_within_bounds(spark, data_root):
         assert all(a <= b for a, b in zip(knots, knots[1:]))
         for j in range(1, m - 1):
             p = j / (m - 1)
-            ranks = np.flatnonzero(v == knots[j])
-            assert any(abs(r - p * (n - 1)) <= 0.001 * n + 1e-9 for r in ranks), (feature, j)
+            low, high = np.quantile(v, [max(p - 0.001, 0), min(p + 0.001, 1)])
+            assert low - 1e-9 <= knots[j] <= high + 1e-9, (feature, j)
 
     tx = run.transactions
     got = {r["action_type"]: (r["rows"], r["wallets"]) for r in X.distinct_wallets(tx).collect()}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .features import transaction_gaps
+from .quantiles import interpolate, interpolation_points
 from .scaling import MODEL_FEATURES, knot_count
 
 # percentile_approx accuracy: rank error at most n / ACCURACY.
@@ -29,7 +30,9 @@ def approx_knots(features: DataFrame, n: int, columns=MODEL_FEATURES) -> dict[st
     if n <= 0:
         raise ValueError("cannot fit a scaler on zero wallets")
     m = knot_count(n)
-    interior = [j / (m - 1) for j in range(1, m - 1)] if m > 2 else []
+    # Both neighbours of each position; a rank r is asked for as the share of rows in its middle.
+    points = [interpolation_points(j * (n - 1), m - 1) for j in range(1, m - 1)]
+    interior = [(r + 0.5) / n for lo, hi, _ in points for r in (lo, hi)]
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
@@ -40,7 +43,9 @@ def approx_knots(features: DataFrame, n: int, columns=MODEL_FEATURES) -> dict[st
     knots = {}
     for c in columns:
         lo, hi = row[f"{c}|min"], row[f"{c}|max"]
-        knots[c] = [lo] if m == 1 else [lo, *(row[f"{c}|mid"] if interior else []), hi]
+        mid = row[f"{c}|mid"] if interior else []
+        inner = [interpolate(a, b, f) for a, b, (_, _, f) in zip(mid[::2], mid[1::2], points)]
+        knots[c] = [lo] if m == 1 else [lo, *inner, hi]
     return knots
 
 

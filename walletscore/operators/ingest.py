@@ -406,16 +406,32 @@ def ingest(d: DumpDirectory, unit: str = "auto", merge_copies: bool = True, pin:
     return Ingest(fields, profile, unit)
 
 
+class NoAcceptedBatch(RuntimeError):
+    """A dump directory holds nothing that could be loaded."""
+
+
+def require_batches(stages: Ingest) -> Ingest:
+    """``stages``, or ``NoAcceptedBatch`` when every batch was rejected."""
+    if stages.profile.where(F.col("reason").isNull()).isEmpty():
+        raise NoAcceptedBatch("no valid transaction batch could be read from the dump directory")
+    return stages
+
+
 def load_transactions(d: DumpDirectory, unit: str = "auto") -> DataFrame:
     """Clean, deduplicated transactions with lower-case wallets.
 
     Columns: wallet, tx_hash, timestamp, action_type, amountUSD, asset,
     relation; one row per tx_hash. Fails when no batch is accepted.
     """
-    stages = ingest(d, unit, merge_copies=False)
-    if stages.profile.where(F.col("reason").isNull()).isEmpty():
-        raise RuntimeError("no valid transaction batch could be read from the dump directory")
-    return stages.transactions
+    return require_batches(ingest(d, unit, merge_copies=False)).transactions
+
+
+def incomplete_legs(legs: DataFrame) -> DataFrame:
+    """Legs that lack a needed value, and which ones they lack."""
+    needed = {"no_wallet": "wallet", "no_hash": "tx_hash", "no_time": "timestamp", "no_amount": "amountUSD", "no_asset": "asset"}
+    flags = [F.col(c).isNull().alias(name) for name, c in needed.items()]
+    rows = legs.select("file_name", "key_pos", "action_key", "record_pos", "leg", *flags)
+    return rows.where(" OR ".join(needed))
 
 
 def duplicate_count(complete: DataFrame) -> DataFrame:

@@ -175,10 +175,8 @@ def lowercase_wallet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_transactions(spark: SparkSession, tables_dir: str, unit: str = "auto", output_dir: str | None = None) -> DataFrame:
-    """Clean, deduplicated transactions, written as the transactions table."""
-    out = os.path.join(output_folder(spark, "transactions", output_dir), "transactions")
-    I.load_transactions(_dir(spark, tables_dir), unit).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Clean, deduplicated transactions, written as a table beside those of skipped files and rejected batches."""
+    return P.load_and_report(_dir(spark, tables_dir), output_folder(spark, "transactions", output_dir), unit)
 
 
 def chronological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,6 +184,11 @@ def chronological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.load_transactions(_dir(spark, tables_dir)).orderBy("timestamp", "tx_hash")
 
 
+def rejected_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leg dropped as incomplete, and which of wallet, hash, time, amount or asset it lacked."""
+    return I.incomplete_legs(_legs(spark, tables_dir))
+
+
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable file: where its rows went during cleaning."""
     d = _dir(spark, tables_dir)
@@ -342,9 +345,16 @@ def _scores(spark: SparkSession, tables_dir: str, weights: Mapping[str, float] =
     return _prepared(spark, tables_dir).scores(weights)
 
 
-def wallet_scores(spark: SparkSession, tables_dir: str, weights: Mapping[str, float] = SC.BASE_WEIGHTS) -> DataFrame:
-    """Every wallet with its features and scores (base weights by default)."""
-    return _scores(spark, tables_dir, weights)
+def wallet_scores(
+    spark: SparkSession,
+    tables_dir: str,
+    weights: Mapping[str, float] = SC.BASE_WEIGHTS,
+    scaler_name: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Every wallet with its features and scores; the fitted knots are stored under ``scaler_name`` when given."""
+    path = os.path.join(output_folder(spark, "scalers", output_dir), scaler_name) if scaler_name else None
+    return P.wallet_scores(_dir(spark, tables_dir), weights, scaler_path=path)
 
 
 def rank_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,11 +403,11 @@ def score_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_cohort_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_cohort_checks(A.top_k(_scores(spark, tables_dir), A.COHORT, A.TOP_COLUMNS))
+    return A.top_cohort_checks(P.top_cohort(_scores(spark, tables_dir)))
 
 
 def bottom_cohort_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.bottom_cohort_checks(A.bottom_k(_scores(spark, tables_dir), A.COHORT, A.BOTTOM_COLUMNS))
+    return A.bottom_cohort_checks(P.bottom_cohort(_scores(spark, tables_dir)))
 
 
 def weight_grid_sensitivity(spark: SparkSession, tables_dir: str, k: int = 1000, steps: int = 20) -> DataFrame:
@@ -428,8 +438,9 @@ def weight_sensitivity(spark: SparkSession, tables_dir: str, output_dir: str | N
     return P.weight_sensitivity(_prepared(spark, tables_dir), k, output_folder(spark, "sensitivity", output_dir))
 
 
-def model_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.model_validation(_scores(spark, tables_dir))
+def model_validation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Summary and cohort checks in one row; the distribution and both cohorts are written as tables."""
+    return P.model_validation(_scores(spark, tables_dir), output_folder(spark, "validation", output_dir))
 
 
 def validate_weight_sets(spark: SparkSession, tables_dir: str) -> DataFrame:

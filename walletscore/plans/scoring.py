@@ -20,7 +20,7 @@ from ..operators import analysis as A
 from ..operators import ingest as I
 from ..operators.features import FeatureTable, build_features
 from ..operators.scaling import MODEL_FEATURES, fit_knots, read_saved_knots, save_knots, stored_knots
-from ..operators.scoring import BASE_WEIGHTS, score, validate_weights, with_components
+from ..operators.scoring import BASE_WEIGHTS, override_counts, score, validate_weights, with_components
 from ..session import materialize, path_status
 from ..sources.tables import DumpDirectory
 
@@ -64,26 +64,49 @@ def prepare(d: DumpDirectory, unit: str = "auto") -> ScoringRun:
     return ScoringRun(transactions, build_features(transactions))
 
 
-def wallet_scores(d: DumpDirectory, weights: Mapping[str, float] = BASE_WEIGHTS, unit: str = "auto") -> DataFrame:
-    """Every wallet with its 20 features and scores; knots fitted on all wallets."""
+def wallet_scores(
+    d: DumpDirectory, weights: Mapping[str, float] = BASE_WEIGHTS, unit: str = "auto", scaler_path: str | None = None
+) -> DataFrame:
+    """Every wallet with its 20 features and scores; knots fitted on all wallets.
+
+    The knots are stored at ``scaler_path`` when it is given, under its last part as their name.
+    """
     validate_weights(weights)
-    return prepare(d, unit).scores(weights)
+    run = prepare(d, unit)
+    scores = run.scores(weights)
+    if scaler_path:
+        save_knots(scores.sparkSession, run.fit(), os.path.basename(scaler_path), scaler_path)
+    report_penalties(run)
+    return scores
+
 
+def report_penalties(run: ScoringRun) -> None:
+    """Log how many wallets each penalty hits."""
+    n = override_counts(run.table.base).first()
+    log.info("penalties: %d liquidated wallets, %d with low repayment", n["n_liquidated"], n["n_low_repayment"])
 
-def report_ingest(d: DumpDirectory, unit: str = "auto") -> dict[str, int]:
-    """Counts the scoring job reports: skipped files, rejected batches, duplicates."""
-    stages = I.ingest(d, unit)
-    counts = {
-        "rejected_files": I.corrupt_dump_files(d).count(),
-        "rejected_batches": stages.rejected_batches.count(),
-        "duplicates": I.duplicate_count(stages.complete).first()["duplicates"],
+
+def load_and_report(d: DumpDirectory, output_dir: str, unit: str = "auto") -> DataFrame:
+    """Write the clean transactions, and what was left out, as tables under ``output_dir``.
+
+    ``transactions`` is returned; ``skipped_files`` and ``rejected_batches``
+    name each file and batch left out, with the reason. Their sizes and the
+    number of duplicates are logged. Records are parsed once for all of it.
+    """
+    stages = I.require_batches(I.ingest(d, unit))
+    tables = {
+        "transactions": stages.transactions,
+        "skipped_files": I.corrupt_dump_files(d),
+        "rejected_batches": stages.rejected_batches,
     }
-    for f in I.corrupt_dump_files(d).collect():
-        log.warning("skipped dump file %s: %s", f["file_name"], f["reason"])
-    for b in stages.rejected_batches.collect():
-        log.warning("rejected batch %s/%s (%s): %s", b["file_name"], b["key_pos"], b["action_key"], b["reason"])
-    log.info("dropped %d duplicate transactions", counts["duplicates"])
-    return counts
+    for name, table in tables.items():
+        path = os.path.join(output_dir, name)
+        table.write.mode("overwrite").parquet(path)
+        tables[name] = table.sparkSession.read.parquet(path)
+    for name in ("skipped_files", "rejected_batches"):
+        log.warning("%s: %d, listed in %s", name.replace("_", " "), tables[name].count(), os.path.join(output_dir, name))
+    log.info("dropped %d duplicate transactions", stages.complete.count() - tables["transactions"].count())
+    return tables["transactions"]
 
 
 def score_and_export(
@@ -100,14 +123,14 @@ def score_and_export(
     Reuses the knots stored under ``scaler_name`` in ``output_dir`` when they
     exist, otherwise fits and stores them. Writes ``top_{k}_wallets`` (a CSV
     folder with header wallet,score, rows in rank order, replacing an earlier
-    one) and returns (rank, wallet, score). With no features nothing is
-    written and no rows are returned. ``profile_only`` returns the feature
+    one) and the tables of ``load_and_report``, and returns (rank, wallet, score). With no features nothing is
+    scored and no rows are returned. ``profile_only`` returns the feature
     profile instead and scores nothing.
     """
     k = A.check_k(k)
     validate_weights(weights)
-    report_ingest(d, unit)
-    run = prepare(d, unit)
+    transactions = load_and_report(d, output_dir, unit)
+    run = ScoringRun(transactions, build_features(transactions))
     empty = run.transactions.sparkSession.createDataFrame([], "rank int, wallet string, score int")
     if run.wallets == 0:
         log.warning("no features; nothing written")
@@ -122,6 +145,7 @@ def score_and_export(
     else:
         save_knots(spark, run.fit(), scaler_name, scaler_path)
         log.info("stored scaler with %d knots at %s", len(next(iter(run.knots.values()))), scaler_path)
+    report_penalties(run)
     board = A.top_k(run.scores(weights), k).select(F.col("rank").cast("int").alias("rank"), "wallet", "score")
     board = materialize(board)
     path = os.path.join(output_dir, f"top_{k}_wallets")
@@ -159,11 +183,37 @@ def weight_sensitivity(run: ScoringRun, k: int = 1000, output_dir: str | None =
 # ----------------------------------------------------------- validation ----
 
 
-def model_validation(scores: DataFrame) -> DataFrame:
-    """One row: score summary plus the five top-20 / bottom-20 checks."""
+def listed(cohort: DataFrame, name: str) -> DataFrame:
+    """``cohort`` (20 wallets at most), pinned, with its rows written to the log."""
+    cohort = materialize(cohort)
+    for r in cohort.collect():
+        log.info("%s: %s", name, ", ".join(f"{k} {v}" for k, v in r.asDict().items()))
+    return cohort
+
+
+def top_cohort(scores: DataFrame) -> DataFrame:
+    """The best 20 wallets with components, age and active days; also logged."""
+    return listed(A.top_k(scores, A.COHORT, A.TOP_COLUMNS), "top cohort")
+
+
+def bottom_cohort(scores: DataFrame) -> DataFrame:
+    """The worst 20 wallets with components and risk signals; also logged."""
+    return listed(A.bottom_k(scores, A.COHORT, A.BOTTOM_COLUMNS), "bottom cohort")
+
+
+def model_validation(scores: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """One row: score summary plus the five top-20 / bottom-20 checks.
+
+    With ``output_dir``, the tables ``score_histogram``, ``score_density``,
+    ``top_cohort`` and ``bottom_cohort`` are written there.
+    """
+    scores = materialize(scores)
     summary = A.score_summary(scores)
-    top = A.top_k(scores, A.COHORT, A.TOP_COLUMNS)
-    bottom = A.bottom_k(scores, A.COHORT, A.BOTTOM_COLUMNS)
+    top, bottom = top_cohort(scores), bottom_cohort(scores)
+    if output_dir:
+        parts = {"score_histogram": A.score_histogram(scores), "score_density": A.score_density(scores), "top_cohort": top, "bottom_cohort": bottom}
+        for name, table in parts.items():
+            table.write.mode("overwrite").parquet(os.path.join(output_dir, name))
     t = A.top_cohort_checks(top).select(
         F.col("min_score").alias("top_min_score"),
         F.col("liquidated").alias("top_liquidated"),
@@ -210,8 +260,8 @@ def rescore_after_landing(d: DumpDirectory, unit: str = "auto") -> DataFrame:
 
 
 def _scores_or_empty(d: DumpDirectory, unit: str) -> DataFrame:
-    run = prepare(d, unit)
-    if run.wallets == 0:
-        return run.features.select("wallet", F.lit(None).cast("int").alias("score"))
-    return run.scores()
+    try:
+        return prepare(d, unit).scores()
+    except I.NoAcceptedBatch:  # the first landing has nothing before it
+        return d.files.sparkSession.createDataFrame([], "wallet string, score int")
 
