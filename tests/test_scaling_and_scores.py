@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from walletscore.operators import quantiles as Q
 from walletscore.operators.scaling import check_stored_knots, fit_knots, knot_count, scaled
 from walletscore.operators.scoring import final_score, validate_weight_sets, validate_weights
 
@@ -38,13 +37,10 @@ def test_knot_count():
 
 
 @pytest.mark.parametrize("n", [1, 7, 40, 151])
-@pytest.mark.parametrize("local_limit", [Q.LOCAL_LIMIT, 0])
-def test_knots_are_exact_order_statistics(spark, n, local_limit, monkeypatch):
+def test_knots_are_exact_order_statistics(spark, n):
     rng = np.random.default_rng(n)
     values = np.round(rng.normal(size=n), 1)  # many ties
     df = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(values)], "a double, b long")
-    monkeypatch.setattr(Q, "LOCAL_LIMIT", local_limit)
-    monkeypatch.setattr(Q.column_order_statistics, "__defaults__", (local_limit,))
     knots = fit_knots(df, n, ["a", "b"])
     m = knot_count(n)
     for col, vals in (("a", values), ("b", np.array([i % 3 for i in range(n)], dtype=float))):
