@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from walletscore.llm.common import keep, read_table, python_workers, tokenizer_path
 
 DIMENSIONS, BITS = 4, 8
-CACHED_CHARS, CACHED_WORDS = 40, 400_000
+CACHED_CHARS, CACHED_WORDS = 40, 200_000
+#: Words encoded and pieces returned at a time; the library's results take far more memory than the ids.
+WORDS_AT_A_TIME, PIECES_AT_A_TIME = 4096, 500
 
 
 class WordIds(dict):
@@ -46,8 +48,9 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         new = [w for w in set().union(*split) if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, self.dtype).tobytes()
+        for some in (new[k : k + WORDS_AT_A_TIME] for k in range(0, len(new), WORDS_AT_A_TIME)):
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self[word] = np.array(found.ids, self.dtype).tobytes()
         tail = np.array([end], self.dtype).tobytes()
         packed = [b"".join(map(self.__getitem__, words)) + tail for words in split]
         for word in new:
@@ -165,7 +168,7 @@ def pack(tokenized: DataFrame, size: int, bytes_per_id: int) -> DataFrame:
                     at, held = at + len(part), held + len(part)
                     if held == size:
                         close(size)
-                if len(rows) >= 5000:
+                if len(rows) >= PIECES_AT_A_TIME:
                     yield out()
         for length in list(sequence_lengths(held, size)):
             close(length)
