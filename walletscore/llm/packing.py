@@ -9,6 +9,7 @@ packed by itself: no task waits for another, and a lost one can be redone.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,36 +20,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscore.llm.common import keep, read_table, python_workers, tokenizer_path
+from walletscore.llm.token_counts import byte_letters
 
 DIMENSIONS, BITS = 4, 8
 CACHED_CHARS, CACHED_WORDS = 40, 200_000
 #: Words encoded and pieces returned at a time; the library's results take far more memory than the ids.
 WORDS_AT_A_TIME, PIECES_AT_A_TIME = 4096, 500
+#: A word of Latin letters, and the punctuation after it: composed already, and cut in no other place.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
 
 
 class WordIds(dict):
-    """The token ids of words, as packed bytes, from a ``tokenizers`` vocabulary that drops white space.
+    """The token ids of words, as packed bytes, from a ``tokenizers`` vocabulary of the kind ``TokenCounter`` supports.
 
     Such a vocabulary encodes the words of a text independently, so each
-    distinct word needs to be encoded only once.
+    distinct word needs to be encoded only once. Plain words go straight to
+    its merging step; only the others need its Unicode rules.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = dict(enumerate(byte_letters()))
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         # Fixed pseudo-random directions: the hashed projection of each token id.
         self.directions = np.random.default_rng(7).standard_normal((size, DIMENSIONS)).astype("float32")
 
+    def piece(self, piece: str) -> bytes:
+        """The ids of lower-case Latin letters or of a run of punctuation."""
+        if (ids := self.get(piece)) is None:
+            signs = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            ids = self[piece] = np.array([t.id for t in self.merge(signs)], self.dtype).tobytes()
+        return ids
+
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """The ids of each text followed by ``end``."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > CACHED_WORDS:
             self.clear()
         new = [w for w in set().union(*split) if w not in self]
-        for some in (new[k : k + WORDS_AT_A_TIME] for k in range(0, len(new), WORDS_AT_A_TIME)):
+        rest = []
+        for word in new:
+            if len(word) <= CACHED_CHARS and (plain := PLAIN(word)):
+                self[word] = self.piece(plain[1].lower()) + (self.piece(plain[2]) if plain[2] else b"")
+            else:
+                rest.append(word)
+        for some in (rest[k : k + WORDS_AT_A_TIME] for k in range(0, len(rest), WORDS_AT_A_TIME)):
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 self[word] = np.array(found.ids, self.dtype).tobytes()
         tail = np.array([end], self.dtype).tobytes()
