@@ -251,17 +251,19 @@ def latest_landing(d: DumpDirectory) -> int | None:
 def rescore_after_landing(d: DumpDirectory, unit: str = "auto") -> DataFrame:
     """Per wallet: score without the latest landing, with it, and the change."""
     latest = latest_landing(d)
-    before = d.where(F.col("landing_id") != F.lit(latest)) if latest is not None else d
-    old = _scores_or_empty(before, unit).select("wallet", F.col("score").alias("old_score"))
-    new = _scores_or_empty(d, unit).select("wallet", F.col("score").alias("new_score"))
+    fields = I.ingest(d, unit, merge_copies=False).fields  # parsed once for both runs
+    before = fields.where(F.col("landing_id") != F.lit(latest))
+    old = scores_of_fields(before, unit).select("wallet", F.col("score").alias("old_score"))
+    new = scores_of_fields(fields, unit).select("wallet", F.col("score").alias("new_score"))
     return old.join(new, "wallet", "full_outer").select(
         "wallet", "old_score", "new_score", (F.col("new_score") - F.col("old_score")).alias("delta")
     )
 
 
-def _scores_or_empty(d: DumpDirectory, unit: str) -> DataFrame:
+def scores_of_fields(fields: DataFrame, unit: str = "auto") -> DataFrame:
+    """Scores from parsed record fields alone; no rows while no batch is accepted."""
     try:
-        return prepare(d, unit).scores()
-    except I.NoAcceptedBatch:  # the first landing has nothing before it
-        return d.files.sparkSession.createDataFrame([], "wallet string, score int")
-
+        transactions = I.require_batches(I.Ingest(fields, materialize(I.batch_profile(fields)), unit)).transactions
+    except I.NoAcceptedBatch:
+        return fields.sparkSession.createDataFrame([], "wallet string, score int")
+    return ScoringRun(transactions, build_features(transactions)).scores()
