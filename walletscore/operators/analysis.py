@@ -140,6 +140,7 @@ def scenario_top_k(scored: DataFrame, k: int) -> DataFrame:
 
 def jaccard_against(top: DataFrame, base: str = "base") -> DataFrame:
     """(scenario, intersection, union, jaccard) of each scenario's top-K set with the base one."""
+    top = materialize(top)  # small, read four times below, and costly to rank
     sizes = top.groupBy("scenario").agg(F.count("*").alias("size"))
     base_set = top.where(F.col("scenario") == base).select("wallet")
     shared = top.where(F.col("scenario") != base).join(base_set, "wallet").groupBy("scenario").agg(
