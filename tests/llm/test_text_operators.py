@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from walletscore.llm import archive, decontamination, fingerprints, main_text, near_duplicates, packing, personal_data, repeated_passages, token_counts, toxicity
@@ -94,9 +95,21 @@ def test_pieces_join_to_the_whole_token_sequence(docs, texts):
         assert at <= 64 and at & (at - 1) == 0
 
 
-def test_hilbert_neighbours_are_one_step_apart():
-    import numpy as np
+@needs_vocabulary
+def test_plain_and_odd_words_have_the_tokenizers_ids():
+    from tokenizers import Tokenizer
 
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    # Made-up words at the edge of what is merged without the vocabulary's Unicode rules.
+    words = ["", "Word", "word...", "Straße,", "É!", "e\u0301!", "don't", "it's,", "x'", "'s", "µm", "x÷y", "a1b", "İΣ", "中文", "<|endoftext|>", "a<|endoftext|>", "Ab" * 30 + "!", "_a_"]
+    texts = [*words, " ".join(words), "\t".join(words)]
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    ids = packing.word_ids(VOCABULARY)
+    for _ in range(2):  # new words, then known ones
+        assert [np.frombuffer(b, ids.dtype).tolist() for b in ids.encode(texts, 2)] == want
+
+
+def test_hilbert_neighbours_are_one_step_apart():
     points = np.array(list(itertools.product(range(8), repeat=3)))
     ordered = points[np.argsort(packing.hilbert_keys(points, 3))]
     assert (np.abs(np.diff(ordered, axis=0)).sum(axis=1) == 1).all()
