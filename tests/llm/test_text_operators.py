@@ -241,6 +241,17 @@ def test_main_text_leaves_boilerplate_out(page):
     assert main_text.extract("") == "" and main_text.extract("<p") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<nav><a href=x>Home</a></nav><div class='content has-sidebar'><h1>One</h1><p>First text.</p><p>Second text.</p><div class='sidebar'><p>About us.</p></div></div>",
+    "<div class='site-content right-sidebar'><article><h1>One</h1><p>First text.</p><p>Second text.</p></article></div><div class='sidebar'><p>About us.</p></div>",
+    "<div class='elementor-widget-heading'><h1>One</h1></div><div class='elementor-widget-container'><p>First text.</p></div><div class='elementor-widget-container'><p>Second text.</p></div>",
+    "<form id='form'><div class='has-comments'><h1>One</h1><p>First text.</p><div class='ad'><p>Buy now.</p></div><p>Second text.</p></div></form><div id='comments'><article><p>I liked this very much indeed.</p></article></div>",
+    "<div class='widget'><main><h1>One</h1><p>First text.</p><p>Second text.</p></main></div><div class='related'><article><a href=x>Another page</a></article></div>",
+])
+def test_main_text_survives_wrappers_named_after_boilerplate(page):
+    assert main_text.extract(page) == "One First text. Second text."
+
+
 def test_minimum_cut_equals_trying_every_labelling():
     draw = random.Random(2)
     for _ in range(60):

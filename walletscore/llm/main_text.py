@@ -2,7 +2,8 @@
 
 A page is read into blocks of text. Each block has a price for calling it
 content and a price for calling it boilerplate, from its containers, length
-and links. Neighbouring blocks, and blocks next to each other under the same
+and links. A container's name speaks against what it holds, unless it holds
+most of the page's text, as "has-sidebar" does. Neighbouring blocks, and blocks next to each other under the same
 parent, pay for being labelled differently. The cheapest labelling of the
 whole page is a minimum cut, found as a maximum flow.
 """
@@ -10,10 +11,11 @@ whole page is a minimum cut, found as a maximum flow.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,14 +36,16 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, and words in class, id or role, that mark boilerplate whatever they contain.
+#: Elements that are boilerplate whatever they contain.
 BOILERPLATE = frozenset("nav footer aside menu dialog head".split())
+#: Words in class, id or role that speak for boilerplate, and those of readers' comments, whose articles are no main text.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion nav navigation navbar menu breadcrumb breadcrumbs footer contentinfo "
     "sidebar aside complementary related recommended comment comments disqus respond replies cookie cookies consent gdpr notice alert popup modal dialog "
     "newsletter subscribe subscription signup login share sharing social pagination pager toolbar widget".split()
 )
-#: The same, unless an article or main element lies inside.
+COMMENT_NAMES = frozenset("comment comments disqus respond replies".split())
+#: Elements and words that do so less, and not for an article or main element inside.
 FRAMES, FRAME_NAMES = frozenset({"header", "form", "fieldset"}), frozenset("header masthead banner form search topbar".split())
 ARTICLE, ARTICLE_NAMES = frozenset({"article", "main"}), frozenset("article main".split())
 #: Prices of separating two blocks: neighbours on the page, neighbours under one parent.
@@ -51,31 +55,49 @@ NEXT, SIBLING = 0.6, 0.8
 @dataclass(slots=True)
 class Element:
     tag: str
-    place: int  # 1 in an article, -1 in a frame, -2 in boilerplate, else 0
+    place: int  # 1 in an article, -2 in boilerplate, else 0
+    marks: frozenset[str]
     key: int
 
 
-def place_of(tag: str, attributes: str, outer: int) -> int:
-    """Where an element lies, given its own tag and names and where its parent lies."""
-    if outer == -2 or tag in BOILERPLATE:
-        return -2
-    names: set[str] = set()
+class Block(NamedTuple):
+    text: str
+    place: int
+    marks: frozenset[str]
+    parent: int
+    linked: int  # characters inside links
+    tag: str
+
+
+def place_of(tag: str, attributes: str, outer: Element) -> tuple[int, frozenset[str]]:
+    """Where an element lies, and the marks on it and around it: words that speak for boilerplate, after a "-" if they are part of a longer name."""
+    if outer.place == -2 or tag in BOILERPLATE:
+        return -2, outer.marks
+    words: set[str] = set()
+    marks = {tag} & FRAMES
     if attributes and tag not in ("html", "body"):
+        if HIDDEN.search(attributes):
+            return -2, outer.marks
         for found in NAMES.findall(attributes):
-            names.update(w.lower() for w in WORDS.findall("".join(found)))
-        if names & BOILERPLATE_NAMES and tag not in ARTICLE | {"h1", "p"} or names & {"comment", "comments", "reply"} or HIDDEN.search(attributes):
-            return -2
-    if tag in ARTICLE or names & ARTICLE_NAMES:
-        return 1
-    if tag == "header" and outer == 1:
-        return 1  # an article's own heading
-    return -1 if tag in FRAMES or names & FRAME_NAMES else outer
-
-
-def blocks(html: str) -> list[tuple[str, int, int, int, str]]:
-    """The page's text blocks: text, place, parent, characters inside links, and tag."""
+            for name in "".join(found).split():
+                some = {w.lower() for w in WORDS.findall(name)}
+                words |= some
+                marks.update(w if len(some) == 1 else f"-{w}" for w in some & (BOILERPLATE_NAMES | FRAME_NAMES))
+    against = words & (COMMENT_NAMES if tag in ARTICLE | {"h1", "p"} else BOILERPLATE_NAMES)
+    if against:
+        return int(tag in ARTICLE), outer.marks | {m for m in marks if m.lstrip("-") in against}
+    if tag in ARTICLE or words & ARTICLE_NAMES:
+        return 1, frozenset(m for m in outer.marks if m.lstrip("-") not in FRAME_NAMES | FRAMES)
+    if tag == "header" and outer.place == 1:
+        return 1, outer.marks  # an article's own heading
+    marks = {m for m in marks if m.lstrip("-") in FRAME_NAMES | FRAMES}
+    return (0, outer.marks | marks) if marks else (outer.place, outer.marks)
+
+
+def blocks(html: str) -> list[Block]:
+    """The page's text blocks."""
     found, text, linked = [], [], 0
-    stack = [Element("", 0, 0)]
+    stack = [Element("", 0, frozenset(), 0)]
     n = at = links = 0
 
     def close() -> None:
@@ -84,7 +106,7 @@ def blocks(html: str) -> list[tuple[str, int, int, int, str]]:
         if joined:
             holder = next(e for e in reversed(stack) if e.tag not in INLINE)
             parent = stack[max(0, stack.index(holder) - 1)]
-            found.append((joined, stack[-1].place, parent.key, linked, holder.tag))
+            found.append(Block(joined, stack[-1].place, stack[-1].marks, parent.key, linked, holder.tag))
         text.clear()
         linked = 0
 
@@ -112,7 +134,7 @@ def blocks(html: str) -> list[tuple[str, int, int, int, str]]:
                 while stack[-1].tag in INLINE or stack[-1].tag == "p" or tag == stack[-1].tag in ("li", "dt", "dd", "td", "th", "tr", "option"):
                     stack.pop()
             n += 1
-            stack.append(Element(tag, place_of(tag, m[4], stack[-1].place), n))
+            stack.append(Element(tag, *place_of(tag, m[4], stack[-1]), n))
         links = tag == "a" and not m[2] or links and tag in INLINE and tag != "a"
     if at < len(html):
         text.append(html[at:])
@@ -120,10 +142,42 @@ def blocks(html: str) -> list[tuple[str, int, int, int, str]]:
     return found
 
 
-def content_price(text: str, place: int, linked: int, tag: str) -> float:
+def telling_marks(found: list[Block]) -> set[str]:
+    """The marks that speak against the text inside.
+
+    A mark around more than half of the page's text, where articles count
+    threefold, only tells how the page is laid out. A whole name such as "ad"
+    must also hold the page's first heading for that, if there is one, and
+    comments, which can be longer than what they are about, in any case.
+    """
+    marks = {m for b in found for m in b.marks}
+    titles = [b.marks for b in found if b.tag == "h1" and b.place > -2]
+    comments = {m for m in marks if m.lstrip("-") in COMMENT_NAMES}.difference(*titles[:1])
+    untitled = {m for m in marks if m[0] != "-"} - titles[0] if titles else set()
+    inside: Counter[str] = Counter()
+    total = 0
+    for b in found:
+        if b.place > -2 and not b.marks & comments:
+            n = (len(b.text) - b.linked) * (3 if b.place == 1 else 1)
+            total += n
+            for m in b.marks:
+                inside[m] += n
+    return {m for m in marks if 2 * inside[m] <= total} | untitled
+
+
+def mark_price(mark: str, place: int) -> float:
+    """How much a telling mark speaks against a block; long text among content outweighs all but those of comments."""
+    word = mark.lstrip("-")
+    if word in COMMENT_NAMES:
+        return 12.0
+    return 6.0 if word in BOILERPLATE_NAMES and place < 1 else 3.3
+
+
+def content_price(block: Block, telling: set[str]) -> float:
     """How much more it costs to call a block boilerplate than to call it content."""
-    share = min(1.0, linked / len(text))
-    return {1: 3.0, 0: 0.3, -1: -3.0, -2: -9.0}[place] + min(len(text), 200) / 80 - 3.0 * share + (0.5 if text[-1] in ".!?…" else 0) + (1.0 if tag == "h1" else 0)
+    text, place, marks, _, linked, tag = block
+    price = {1: 3.0, 0: 0.3, -2: -9.0}[place] - max((mark_price(m, place) for m in marks & telling), default=0.0)
+    return price + min(len(text), 200) / 80 - 3.0 * min(1.0, linked / len(text)) + (0.5 if text[-1] in ".!?…" else 0) + (1.0 if tag == "h1" else 0)
 
 
 def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -173,15 +227,16 @@ def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[
 def extract(html: str) -> str:
     """The main text of a page; empty if it has none."""
     found = blocks(html)
-    gain = [content_price(text, place, linked, tag) for text, place, _, linked, tag in found]
+    telling = telling_marks(found)
+    gain = [content_price(b, telling) for b in found]
     edges, last = [], {}
     for i, block in enumerate(found):
         if i:
             edges.append((i - 1, i, NEXT))
-        if block[2] in last:
-            edges.append((last[block[2]], i, SIBLING))
-        last[block[2]] = i
-    return " ".join(b[0] for b, keep in zip(found, minimum_cut(gain, edges), strict=True) if keep)
+        if block.parent in last:
+            edges.append((last[block.parent], i, SIBLING))
+        last[block.parent] = i
+    return " ".join(b.text for b, keep in zip(found, minimum_cut(gain, edges), strict=True) if keep)
 
 
 def main_text(html: Column) -> Column:
