@@ -252,6 +252,11 @@ def test_main_text_survives_wrappers_named_after_boilerplate(page):
     assert main_text.extract(page) == "One First text. Second text."
 
 
+def test_formulas_stay_in_their_sentence():
+    page = "<article><h1>One</h1><p>Here <math display='block'><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup><mspace/></mrow></math> holds.</p></article>"
+    assert main_text.extract(page) == "One Here a=b2 holds."
+
+
 def test_minimum_cut_equals_trying_every_labelling():
     draw = random.Random(2)
     for _ in range(60):

@@ -25,7 +25,7 @@ from walletscore.llm.common import python_workers, read_table
 
 #: Comments, elements whose content is no text, and tags; attribute values may hold ">".
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|button|title)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|</?[a-z][^<>]*\Z|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.I | re.S,
 )
@@ -34,6 +34,11 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that don't end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Formulas run on within their sentence.
+INLINE |= frozenset(
+    "math maction annotation annotation-xml menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are boilerplate whatever they contain.
