@@ -209,6 +209,21 @@ def test_personal_data_is_found_and_replaced(spark):
     assert found == {"é write to <email> or <phone>; host <ip> not 10.0.0.256; card <card> not 4111 1111 1111 1112", "", None, "none here"}
 
 
+def test_overlapping_personal_data_is_replaced_whole(spark):
+    # Made-up numbers and addresses: a phone number around an IP address, and an e-mail address that ends in one.
+    texts = {
+        "call +33.1.23.45.67.89 now": "call <phone> now",
+        "to ann@10.0.0.25 or +33.1.23.45.67.89, 10.0.0.7": "to <email> or <phone>, <ip>",
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"] for r in personal_data.redacted(rows).collect()} == set(texts.values())
+    from pyspark.sql import functions as F
+
+    spans = "array(named_struct('kind', 1, 'start', 3, 'end', 5), named_struct('kind', 0, 'start', 0, 'end', 9), named_struct('kind', 2, 'start', 7, 'end', 12), named_struct('kind', 3, 'start', 12, 'end', 14))"
+    found = spark.range(1).select(F.expr(spans).alias("s")).select(personal_data.merged(F.col("s")).alias("s")).first()["s"]
+    assert [tuple(s) for s in found] == [(0, 12, 0), (12, 14, 3)]
+
+
 def test_labelers_that_agree_gain_trust():
     share = personal_data.estimate({"1111": 900, "0111": 30, "0001": 60, "0000": 40})
     assert share["1111"] > 0.99 and share["0000"] < 0.1

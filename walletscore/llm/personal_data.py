@@ -203,16 +203,28 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("doc_id", *map(count, STRICT), F.sha2(_listed(F.col("strict")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
+def merged(spans: Column) -> Column:
+    """The spans in order, overlapping ones joined into one of the first one's kind: start, end, kind."""
+
+    def add(out: Column, s: Column) -> Column:
+        last = F.get(out, F.size(out) - 1)
+        joined = F.struct(last.start.alias("start"), F.greatest(last.end, s.end).alias("end"), last.kind.alias("kind"))
+        return F.when(last.end > s.start, F.concat(F.slice(out, F.lit(1), F.size(out) - 1), F.array(joined))).otherwise(F.array_append(out, F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
+
+    # Of spans that start together, the longest comes first.
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), (-s.end).alias("before"), s.end.alias("end"), s.kind.alias("kind"))))
+    return F.aggregate(ordered, F.array().cast("array<struct<start:int,end:int,kind:int>>"), add)
+
+
 def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span of personal data in ``text`` replaced by its kind in angle brackets."""
+    """``docs`` with all personal data in ``text`` replaced by its kind in angle brackets; spans that overlap are replaced as one."""
     spans = find_spans(F.col("text"), fit(docs))
     names = F.lit(KINDS)
 
     def blank(text: Column, found: Column) -> Column:
-        # From the last span to the first, so that earlier places stay valid; a span that overlaps a later one ends where that begins.
-        ordered = F.reverse(F.array_sort(F.transform(found, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind")))))
+        # From the last span to the first, so that earlier places stay valid.
         return F.aggregate(
-            ordered,
+            F.reverse(merged(found)),
             F.struct(text.alias("head"), F.lit("").alias("tail")),
             lambda a, s: F.struct(
                 F.left(a["head"], s.start).alias("head"),
