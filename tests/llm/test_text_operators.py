@@ -146,6 +146,19 @@ def test_toxic_words_are_found_when_misspelt(spark):
     assert toxicity.train(docs, labels.limit(0)).weights[-1] < 0
 
 
+def test_toxicity_keeps_to_the_share_of_toxic_labels(spark, monkeypatch):
+    # Made-up insults in every other toxic text; the rest read like clean ones.
+    rows = [(i, prose(i, 30) + (" grumbolt snarkle" if i % 20 == 0 else "")) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1200)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 120)
+    model = toxicity.train(docs, labels)
+    from pyspark.sql import functions as F
+
+    mean = docs.select(F.avg(toxicity.toxicity(F.col("text"), model))).first()[0]
+    assert mean == pytest.approx(0.1, abs=0.03)
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, docs, texts):
     item = " ".join(texts[8][1].split()[2000:2030])
     benchmark = spark.createDataFrame([(1, item.upper().replace(" ", ", ")), (2, prose(77, 30)), (3, None), (4, "")], "item_id long, text string")

@@ -213,15 +213,18 @@ def fit_words(toxic: dict[str, float], clean: dict[str, float]) -> Model:
     return Model((marks.T @ (root @ w[:-1])).astype("float32"), float(w[-1]))
 
 
-def calibrated(model: Model, found: np.ndarray, toxic: np.ndarray) -> Model:
-    """``model`` with the weights that fit the signs found in texts to their labels: logistic regression by Newton's method."""
+def calibrated(model: Model, found: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> Model:
+    """``model`` with the weights that fit the signs found in texts to their labels: logistic regression by Newton's method.
+
+    Each text counts as often as the number of labelled texts it stands for.
+    """
     n = toxic.sum()
     target = np.where(toxic, 1 - 1 / (n + 2), 1 / (len(toxic) - n + 2))
     x = np.c_[found, np.ones(len(found))]
     w, ridge = np.zeros(x.shape[1]), np.diag([0.1] * found.shape[1] + [1e-6])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w - np.linalg.solve(x.T @ ((p * (1 - p) + 1e-3)[:, None] * x) + ridge, x.T @ (p - target) + ridge @ w)
+        w = w - np.linalg.solve(x.T @ ((stands_for * (p * (1 - p) + 1e-3))[:, None] * x) + ridge, x.T @ (stands_for * (p - target)) + ridge @ w)
     return Model(model.triples, model.bias, tuple(w.tolist()))
 
 
@@ -229,7 +232,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit the model to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 0 or 1).
 
     Reads at most TRAINING_TEXTS texts per class, picked by a hash of their id;
-    copies of a text count once. Without telling words of both classes, every
+    copies of a text count once. Scores keep to the classes' shares of all
+    labels, however many of each are read. Without telling words of both classes, every
     text gets the same score.
     """
     python_workers(docs.sparkSession)
@@ -242,7 +246,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
         return Model(np.zeros(ALPHABET**3, "float32"), 0.0)
     model = fit_words(toxic, clean)
     rows = labelled.select("toxic", signs(F.col("text"), model).alias("signs")).collect()
-    return calibrated(model, np.array([r["signs"] for r in rows]), np.array([r["toxic"] == 1 for r in rows]))
+    stands_for = {r["toxic"]: max(1.0, r["count"] / TRAINING_TEXTS) for r in known.groupBy("toxic").count().collect()}
+    return calibrated(model, np.array([r["signs"] for r in rows]), np.array([r["toxic"] == 1 for r in rows]), np.array([stands_for[r["toxic"]] for r in rows]))
 
 
 def _fifth(doc_id: Column) -> Column:
