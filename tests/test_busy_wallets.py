@@ -1,5 +1,6 @@
 """Features and order statistics where one wallet or one value has most of the rows."""
 
+import math
 import statistics
 
 import pytest
@@ -33,7 +34,7 @@ def transactions(spark):
     return spark.range(4300).select(
         F.when(i < 4000, F.lit("busy")).otherwise(F.concat(F.lit("w"), i % 40)).alias("wallet"),
         F.concat(F.lit("h"), i).alias("tx_hash"),
-        F.timestamp_seconds(F.when(i == 5, F.lit(1_600_000)).otherwise(1_600_000_000 + F.floor(i / 3) * 10)).alias("timestamp"),
+        F.timestamp_seconds(F.when(i == 5, F.lit(1_600_000)).otherwise(1_600_000_000 + F.floor(i / 3) * 100)).alias("timestamp"),
         F.element_at(F.array(*map(F.lit, FT.CORE_ACTIONS)), (i % 4 + 1).cast("int")).alias("action_type"),
         F.when(i >= 4200, F.lit(0.1)).otherwise(amount).alias("amountUSD"),
         F.lit("DAI").alias("asset"),
@@ -50,8 +51,11 @@ def test_features_do_not_depend_on_partitioning(transactions, small_partitions):
 
 
 def test_busy_wallet_is_spread_and_its_gaps_are_right(transactions, small_partitions):
-    ordered = small_partitions(8, lambda: FT.in_time_order(transactions))
-    sizes = [r["count"] for r in ordered.groupBy("part").count().collect()]
+    def job():
+        dealt = FT.with_previous_time(transactions).withColumn("part", F.spark_partition_id())
+        return [r["count"] for r in dealt.groupBy("part").count().collect()]
+
+    sizes = small_partitions(8, job)
     assert len(sizes) == 8 and max(sizes) < 4300 / 3
     got = {r["tx_hash"]: r["gap_seconds"] for r in FT.transaction_gaps(transactions).collect()}
     rows = sorted((r["wallet"], r["timestamp"], r["tx_hash"]) for r in transactions.collect())
@@ -69,6 +73,19 @@ def test_spread_of_amounts(transactions):
         assert got[wallet] == pytest.approx(statistics.stdev(values), rel=1e-12)
 
 
+def test_nearly_equal_and_extreme_amounts(spark):
+    """Amounts one double apart, very small and very large ones: every wallet gets its exact spread."""
+    cases = {"near": 1523.4567891234, "small": 1e-7, "large": 1e23}
+    amounts = {w: [x, math.nextafter(x, math.inf)] for w, x in cases.items()} | {"mixed": [1e-7, 1e23, 5.0], "one": [3.0]}
+    rows = [(w, f"{w}{i}", 1_600_000_000 + 4000 * i, x) for w, xs in amounts.items() for i, x in enumerate(xs)]
+    df = spark.createDataFrame(rows, "wallet string, tx_hash string, at long, amountUSD double").select(
+        "*", F.timestamp_seconds("at").alias("timestamp"), F.lit("deposit").alias("action_type"), F.lit("DAI").alias("asset")
+    )
+    got = {r["wallet"]: r["usd_amount_std"] for r in FT.wallet_features(df).collect()}
+    for wallet, xs in amounts.items():
+        assert got[wallet] == pytest.approx(statistics.stdev(xs) if len(xs) > 1 else 0.0, rel=1e-12)
+
+
 def test_tied_values_do_not_pile_up(spark, small_partitions):
     """Nineteen of twenty values are the same; each distinct value is one row, so no partition gets them all."""
     x = F.when(F.col("id") % 20 != 0, F.lit(7.0)).otherwise(F.col("id") % 1000)

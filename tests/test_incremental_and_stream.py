@@ -32,7 +32,7 @@ def test_merge_is_idempotent(spark, folder):
     d = read_dump_directory(spark, folder)
     legs = INC.kept_legs(d)
     once = INC.merge(legs, legs)
-    assert rows(INC.as_transactions(once)) == rows(INC.as_transactions(legs))
+    assert rows(I.as_transactions(once)) == rows(I.as_transactions(legs))
 
 
 def test_stream_survives_restart(spark, folder, tmp_path):

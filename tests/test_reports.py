@@ -41,14 +41,14 @@ def test_rank_and_top_bottom(scored):
 def test_summary_histogram_density(scored):
     _, scores, rows = scored
     s = [r["score"] for r in rows]
-    summ = A.score_summary(scores).first()
+    summ = A.score_summary(A.score_counts(scores)).first()
     assert (summ["wallets"], summ["mean_score"], summ["median_score"]) == (len(s), pytest.approx(statistics.mean(s)), statistics.median(s))
-    hist = A.score_histogram(scores).collect()
+    hist = A.score_histogram(A.score_counts(scores)).collect()
     lo, hi = min(s), max(s)
     counts, edges = np.histogram(s, bins=50, range=(lo, hi))
     assert [r["wallets"] for r in hist] == counts.tolist()
     assert [r["bin_lo"] for r in hist] == pytest.approx(edges[:-1].tolist())
-    dens = A.score_density(scores).collect()
+    dens = A.score_density(A.score_counts(scores)).collect()
     n, sd = len(s), statistics.stdev(s)
     h = sd * n ** (-1 / 5)
     xs = np.linspace(lo, hi, 200)
@@ -60,10 +60,10 @@ def test_summary_histogram_density(scored):
 
 def test_histogram_of_equal_scores(spark):
     df = spark.createDataFrame([("a", 40), ("b", 40)], "wallet string, score int")
-    hist = A.score_histogram(df).collect()
+    hist = A.score_histogram(A.score_counts(df)).collect()
     assert hist[0]["bin_lo"] == 39.5 and hist[-1]["bin_hi"] == pytest.approx(40.5)
     assert sum(r["wallets"] for r in hist) == 2
-    assert A.score_density(df).count() == 0
+    assert A.score_density(A.score_counts(df)).count() == 0
 
 
 def test_scenarios_and_jaccard(scored):
@@ -150,14 +150,14 @@ def test_scenario_top_k_beyond_group_limit(spark, scored):
 
 
 def test_histogram_edges_open_their_bin(spark):
-    from walletscore.operators.analysis import score_histogram
+    from walletscore.operators.analysis import score_counts, score_histogram
 
     for top in (1, 7, 68, 100):
         scores = spark.createDataFrame([(s,) for s in range(top + 1)], "score int")
         want = [0] * 50
         for s in range(top + 1):
             want[min(49, s * 50 // top)] += 1
-        assert [r["wallets"] for r in score_histogram(scores).collect()] == want
+        assert [r["wallets"] for r in score_histogram(score_counts(scores)).collect()] == want
 
 
 def test_dump_bodies_are_judged_as_a_whole(spark):

@@ -25,6 +25,33 @@ def _kind_map() -> Column:
 # optional fraction or a fraction alone, optional exponent, outer white space.
 PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# Text up to the next number with a fraction or exponent, then that number. Strings and whole numbers are passed over.
+NEXT_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]]|$)"
+)
+# What a JSON parser may have rendered anew: 1.60E9 as 1.6E9, 12.50 as 12.5.
+RENDERED_NUMBER = r"^-?([0-9]+[.eE]|Infinity)"
+# A code point that no text may use, so that it can tell numbers in quotes from strings.
+MARK = "\ufdd0"
+
+
+def numbers_in_quotes(json: Column, mark: str = "") -> Column:
+    """JSON text with its fractional numbers as strings, so that a parser keeps them as written."""
+    return F.regexp_replace(json, NEXT_NUMBER, f'$1"{mark}$2"')
+
+
+def marked_numbers_restored(json: Column) -> Column:
+    """Undoes ``numbers_in_quotes(..., MARK)``."""
+    return F.regexp_replace(json, f'"{MARK}([^"]*)"', "$1")
+
+
+def as_written(value: Column, record: Column, *members: str) -> Column:
+    """``value``, the text of the first of these members that ``record`` has; a number as the record writes it."""
+    schema = "struct<" + ", ".join(f"`{m}`: string" for m in members) + ">"
+    again = F.from_json(numbers_in_quotes(record), schema)
+    return F.when(value.rlike(RENDERED_NUMBER), F.coalesce(*[again.getField(m) for m in members])).otherwise(value)
+
 
 def field(v: Column, name: str) -> Column:
     """The member ``name`` of a JSON object as VARIANT.

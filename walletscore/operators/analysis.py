@@ -121,20 +121,27 @@ def scenario_scores(components: DataFrame, scenarios: Mapping[str, Mapping[str,
     )
 
 
+def cut_offs(scored: DataFrame, k: int) -> DataFrame:
+    """(scenario, cut_off): the highest score that K wallets of a scenario reach, or its lowest where fewer than K exist.
+
+    Scores are whole numbers from 0 to 100, so this takes one count per score.
+    """
+    counts = scored.groupBy("scenario", "score").agg(F.count("*").alias("n"))
+    better = Window.partitionBy("scenario").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    needed = counts.withColumn("better", F.coalesce(F.sum("n").over(better), F.lit(0))).where(F.col("better") < k)
+    return needed.groupBy("scenario").agg(F.min("score").alias("cut_off"))
+
+
 def scenario_top_k(scored: DataFrame, k: int) -> DataFrame:
     """(scenario, wallet, rank, score): each scenario's top K, ties by wallet ascending.
 
-    Up to Spark's window-group-limit threshold the row_number filter keeps K
-    rows per scenario in every partition before the shuffle; beyond it the
-    distributed ranking avoids gathering a scenario in one task.
+    Only wallets at or above the scenario's cut-off score are sorted, in even
+    ranges, whatever K is and however many wallets tie.
     """
     k = check_k(k)
-    limit = int(scored.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if k <= limit:
-        w = Window.partitionBy("scenario").orderBy(*best_first())
-        ranked = scored.select("scenario", "wallet", "score", F.row_number().over(w).cast("long").alias("rank"))
-    else:
-        ranked = rank_within(scored.select("scenario", "wallet", "score"), ["scenario"], best_first())
+    scored = scored.select("scenario", "wallet", "score")
+    reached = scored.join(F.broadcast(cut_offs(scored, k)), "scenario").where(F.col("score") >= F.col("cut_off"))
+    ranked = rank_within(reached.drop("cut_off"), ["scenario"], best_first())
     return ranked.where(F.col("rank") <= k).select("scenario", "wallet", F.col("rank").cast("long").alias("rank"), "score")
 
 
@@ -192,23 +199,29 @@ def grid_name(h: float, t: float, r: float) -> str:
 # ---------------------------------------------------------- distribution ---
 
 
-def score_summary(scores: DataFrame) -> DataFrame:
+def score_counts(scores: DataFrame) -> DataFrame:
+    """(score, wallets): the distribution that the reports below come from, as a small local table.
+
+    Scores are whole numbers from 0 to 100, so it has at most 101 rows.
+    """
+    counts = scores.groupBy("score").agg(F.count("*").alias("wallets")).orderBy("score")
+    return scores.sparkSession.createDataFrame(counts.collect(), "score int, wallets bigint")
+
+
+def score_summary(counts: DataFrame) -> DataFrame:
     """wallets, mean_score and median_score (interpolated) of the integer scores."""
-    return scores.agg(
-        F.count("*").alias("wallets"),
-        F.avg("score").alias("mean_score"),
-        F.median(F.col("score").cast("double")).alias("median_score"),
+    n = F.sum("wallets")
+    return counts.agg(
+        F.coalesce(n, F.lit(0)).alias("wallets"),
+        F.try_divide(F.sum(F.col("score") * F.col("wallets")), n).alias("mean_score"),
+        F.percentile(F.col("score").cast("double"), 0.5, F.col("wallets")).alias("median_score"),
     )
 
 
-def score_histogram(scores: DataFrame, bins: int = HIST_BINS) -> DataFrame:
-    """(bin, bin_lo, bin_hi, wallets) over equal-width bins from min to max score.
-
-    Scores are integers from 0 to 100, so the grouping is over at most 101
-    distinct values whatever the wallet count.
-    """
-    stats = scores.agg(F.min("score").alias("lo"), F.max("score").alias("hi")).first()
-    spark = scores.sparkSession
+def score_histogram(counts: DataFrame, bins: int = HIST_BINS) -> DataFrame:
+    """(bin, bin_lo, bin_hi, wallets) over equal-width bins from min to max score."""
+    stats = counts.agg(F.min("score").alias("lo"), F.max("score").alias("hi")).first()
+    spark = counts.sparkSession
     if stats["lo"] is None:
         return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, wallets bigint")
     lo, hi = float(stats["lo"]), float(stats["hi"])
@@ -218,40 +231,37 @@ def score_histogram(scores: DataFrame, bins: int = HIST_BINS) -> DataFrame:
     # Doubled, all terms are whole numbers: a score on an edge falls into the bin that the edge opens.
     place = F.floor((F.col("score") * 2 - int(2 * lo)) * bins / int(2 * (hi - lo)))
     b = F.least(place + 1, F.lit(bins)).cast("int")
-    counts = scores.groupBy(b.alias("bin")).agg(F.count("*").alias("wallets"))
+    filled = counts.groupBy(b.alias("bin")).agg(F.sum("wallets").alias("wallets"))
     grid = spark.range(1, bins + 1).select(
         F.col("id").cast("int").alias("bin"),
         (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("bin_lo"),
         (F.lit(lo) + F.col("id") * F.lit(width)).alias("bin_hi"),
     )
-    return grid.join(F.broadcast(counts), "bin", "left").select(
+    return grid.join(F.broadcast(filled), "bin", "left").select(
         "bin", "bin_lo", "bin_hi", F.coalesce("wallets", F.lit(0)).cast("long").alias("wallets")
     ).orderBy("bin")
 
 
-def score_density(scores: DataFrame, points: int = DENSITY_POINTS, bins: int = HIST_BINS) -> DataFrame:
+def score_density(counts: DataFrame, points: int = DENSITY_POINTS, bins: int = HIST_BINS) -> DataFrame:
     """Gaussian kernel density of the scores on an evenly spaced grid.
 
     Bandwidth h = s * n^(-1/5) with s the sample standard deviation. The
-    scores collapse to at most 101 (value, count) pairs, which enter the grid
-    projection as a literal, so the curve costs one small aggregate.
+    (score, wallets) pairs enter the grid projection as a literal.
     """
-    spark = scores.sparkSession
-    empty = spark.createDataFrame([], "point int, x double, density double, scaled_count double")
-    stats = scores.agg(
-        F.count("*").alias("n"), F.stddev_samp("score").alias("s"), F.min("score").alias("lo"), F.max("score").alias("hi")
-    ).first()
-    n, s = stats["n"], stats["s"]
-    if n < 2 or s is None or s == 0 or math.isnan(s):
-        return empty
-    lo, hi = float(stats["lo"]), float(stats["hi"])
+    spark = counts.sparkSession
+    pairs = [(r["score"], r["wallets"]) for r in counts.collect()]
+    n = sum(c for _, c in pairs)
+    mean = sum(v * c for v, c in pairs) / n if n else 0.0
+    s = math.sqrt(sum(c * (v - mean) ** 2 for v, c in pairs) / (n - 1)) if n > 1 else 0.0
+    if s == 0:
+        return spark.createDataFrame([], "point int, x double, density double, scaled_count double")
+    lo, hi = float(min(v for v, _ in pairs)), float(max(v for v, _ in pairs))
     h = s * n ** (-1 / 5)
-    counts = scores.groupBy("score").agg(F.count("*").alias("c")).collect()
-    pairs = F.array(*[F.struct(F.lit(float(r["score"])).alias("v"), F.lit(float(r["c"])).alias("c")) for r in counts])
+    weighed = F.array(*[F.struct(F.lit(float(v)).alias("v"), F.lit(float(c)).alias("c")) for v, c in pairs])
     step = (hi - lo) / (points - 1)
     x = F.lit(lo) + F.col("id") * F.lit(step)
     kernel_sum = F.aggregate(
-        pairs, F.lit(0.0), lambda acc, p: acc + p["c"] * F.exp(-((x - p["v"]) ** 2) / F.lit(2 * h * h))
+        weighed, F.lit(0.0), lambda acc, p: acc + p["c"] * F.exp(-((x - p["v"]) ** 2) / F.lit(2 * h * h))
     )
     density = kernel_sum / F.lit(n * h * math.sqrt(2 * math.pi))
     grid = spark.range(points).select(F.col("id").cast("int").alias("point"), x.alias("x"), density.alias("density"))

@@ -1,11 +1,11 @@
 """Per-wallet behavioural features from clean transactions.
 
-The transactions are dealt out once by (wallet, time, hash) in even ranges, so
-a wallet with very many rows lies in several partitions. A small table with one
-row per wallet and partition (``spans``) carries over what a partition needs
-from the others: the last time before it, and the range of the wallet's
-amounts. Everything else is one grouped aggregate that combines rows before it
-sends them.
+A wallet's rows are dealt out by the hour, so a wallet with very many rows lies
+in many partitions: an hour holds only as many transactions as a chain can take
+in an hour. A small table with one row per wallet and active hour (``hours``)
+carries over what an hour needs from the others: the last time before it, and
+the range of the wallet's amounts. Everything else is one grouped aggregate
+that combines rows before it sends them.
 
 Population statistics (minimum flow, 99th percentiles) are exact and reach
 the driver as a handful of scalars.
@@ -13,6 +13,8 @@ the driver as a handful of scalars.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +25,7 @@ from ..session import materialize
 from . import quantiles as Q
 
 EPS = 1e-9
+MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 CORE_ACTIONS = {"deposit": "raw_deposits_usd", "borrow": "raw_borrows_usd", "repay": "repays_usd", "withdraw": "withdraws_usd"}
@@ -67,25 +70,23 @@ CAP_PERCENT = 99
 # ------------------------------------------------------------------ gaps ---
 
 
-def in_time_order(transactions: DataFrame) -> DataFrame:
-    """The columns that features need, dealt out by (wallet, time, hash), with ``us`` and the partition, ``part``.
-
-    Partitions hold even shares of the rows, whoever they belong to. The table
-    is pinned, so that ``part`` stays the same for all readers.
-    """
-    rows = transactions.select("wallet", "tx_hash", "action_type", "amountUSD", "asset", micros(F.col("timestamp")).alias("us"))
-    return materialize(rows.repartitionByRange("wallet", "us", "tx_hash").withColumn("part", F.spark_partition_id()))
+def with_hour(transactions: DataFrame) -> DataFrame:
+    """The columns that features need, with the time in microseconds, ``us``, and the ``hour`` it lies in."""
+    us = micros(F.col("timestamp"))
+    rows = transactions.select("wallet", "tx_hash", "action_type", "amountUSD", "asset", us.alias("us"))
+    return rows.withColumn("hour", F.floor(F.col("us") / F.lit(MICROS_PER_HOUR)))
 
 
-def spans(ordered: DataFrame) -> DataFrame:
-    """One row per wallet and partition that holds rows of it.
+def hours(rows: DataFrame) -> DataFrame:
+    """One row per wallet and hour that holds rows of it.
 
-    ``before_us`` is the wallet's last time in earlier partitions; ``low``,
-    ``high`` and ``centre`` describe all amounts of the wallet. ``centre`` only
-    has to lie near their mean, and be the same for any partitioning.
+    ``before_us`` is the wallet's last time in earlier hours; ``low``,
+    ``high`` and ``centre`` describe all amounts of the wallet. ``centre`` lies
+    near their mean, never outside their range, and is the same for any
+    partitioning.
     """
     amount = F.col("amountUSD")
-    ends = ordered.groupBy("wallet", "part").agg(
+    ends = rows.groupBy("wallet", "hour").agg(
         F.max("us").alias("end_us"),
         F.min(amount).alias("low"),
         F.max(amount).alias("high"),
@@ -94,24 +95,26 @@ def spans(ordered: DataFrame) -> DataFrame:
     )
     whole = Window.partitionBy("wallet")
     mean = F.try_sum("total").over(whole).cast("double") / F.sum("n").over(whole)
+    low, high = F.min("low").over(whole), F.max("high").over(whole)
     return ends.select(
         "wallet",
-        "part",
-        F.lag("end_us").over(whole.orderBy("part")).alias("before_us"),
-        F.min("low").over(whole).alias("low"),
-        F.max("high").over(whole).alias("high"),
-        F.coalesce(mean, F.lit(0.0)).alias("centre"),
+        "hour",
+        F.lag("end_us").over(whole.orderBy("hour")).alias("before_us"),
+        low.alias("low"),
+        high.alias("high"),
+        F.greatest(low, F.least(high, F.coalesce(mean, low))).alias("centre"),
     )
 
 
-def with_previous_time(ordered: DataFrame) -> DataFrame:
-    """Adds ``prev_us``, the time of the wallet's previous transaction, and the columns of ``spans``.
+def with_previous_time(transactions: DataFrame) -> DataFrame:
+    """Adds ``prev_us``, the time of the wallet's previous transaction, and the columns of ``hours``.
 
     Order is timestamp, then tx_hash in binary order.
     """
-    here = Window.partitionBy("wallet", "part").orderBy("us", "tx_hash")
-    rows = ordered.join(spans(ordered), ["wallet", "part"])
-    return rows.withColumn("prev_us", F.coalesce(F.lag("us").over(here), F.col("before_us")))
+    rows = with_hour(transactions)
+    here = Window.partitionBy("wallet", "hour").orderBy("us", "tx_hash")
+    joined = rows.join(hours(rows), ["wallet", "hour"])
+    return joined.withColumn("prev_us", F.coalesce(F.lag("us").over(here), F.col("before_us")))
 
 
 def gap_seconds() -> Column:
@@ -120,7 +123,7 @@ def gap_seconds() -> Column:
 
 def transaction_gaps(transactions: DataFrame) -> DataFrame:
     """(wallet, tx_hash, gap_seconds): seconds since the wallet's previous transaction."""
-    return with_previous_time(in_time_order(transactions)).select("wallet", "tx_hash", gap_seconds().alias("gap_seconds"))
+    return with_previous_time(transactions).select("wallet", "tx_hash", gap_seconds().alias("gap_seconds"))
 
 
 # -------------------------------------------------------------- features ---
@@ -214,15 +217,6 @@ def uncapped_logs(base: DataFrame, flow_min: float) -> DataFrame:
     )
 
 
-def p99_caps(logs: DataFrame, n: int) -> dict[str, float]:
-    """Exact, linearly interpolated 99th percentile of each log column."""
-    if n == 0:
-        return {}
-    lo, hi, frac = Q.interpolation_points(CAP_PERCENT * (n - 1), 100)
-    stats = Q.column_order_statistics(logs, {c: [lo, hi] for c in LOG_COLUMNS})
-    return {c: Q.interpolate(stats[c][lo], stats[c][hi], frac) for c in LOG_COLUMNS}
-
-
 class FeatureTable:
     """Wallet features of one transactions table.
 
@@ -260,11 +254,30 @@ class FeatureTable:
         """Base features plus the six log columns before capping."""
         return uncapped_logs(self.base, self.flow_min if self.flow_min is not None else 0.0)
 
+    def order_statistics(self, ranks: Mapping[str, Iterable[int]]) -> dict[str, dict[int, float]]:
+        """For each feature, its values at the given 0-based ranks.
+
+        The caps come out of the same pass: a capped column has the same order
+        as before, so its value at a rank is the lesser of the old one and the cap.
+        """
+        if not self.wallets:
+            return {}
+        lo, hi, frac = Q.interpolation_points(CAP_PERCENT * (self.wallets - 1), 100)
+        wanted = {c: set(rs) for c, rs in ranks.items()}
+        if self._caps is None:
+            for c in LOG_COLUMNS:
+                wanted.setdefault(c, set()).update((lo, hi))
+        found = Q.column_order_statistics(self.uncapped, wanted)
+        if self._caps is None:
+            self._caps = {c: Q.interpolate(found[c][lo], found[c][hi], frac) for c in LOG_COLUMNS}
+        return {c: {r: min(found[c][r], self._caps.get(c, math.inf)) for r in rs} for c, rs in ranks.items()}
+
     @property
     def caps(self) -> dict[str, float]:
+        """Exact, linearly interpolated 99th percentile of each log column."""
         if self._caps is None:
-            self._caps = p99_caps(self.uncapped, self.wallets) if self.wallets else {}
-        return self._caps
+            self.order_statistics({})
+        return self._caps or {}
 
     @property
     def features(self) -> DataFrame:
@@ -277,7 +290,7 @@ class FeatureTable:
 
 def build_features(transactions: DataFrame) -> FeatureTable:
     """All wallet features of a transactions table. Empty input gives an empty table with the same schema."""
-    return FeatureTable(base_features(activity(with_previous_time(in_time_order(transactions)))))
+    return FeatureTable(base_features(activity(with_previous_time(transactions))))
 
 
 def wallet_features(transactions: DataFrame) -> DataFrame:

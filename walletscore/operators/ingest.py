@@ -46,7 +46,9 @@ SOURCE_FILES, SOURCE_RECORDS = "dump_files", "tx_records"
 # VARIANT; the others are read as text: a string gives its content, a number
 # its digits, so numbers and numeric strings parse alike.
 TYPED_MEMBERS = ["asset", "liquidator", "user", "account", "payer", "wallet"]
-TEXT_MEMBERS = ["hash", "transactionHash", "tx_hash", "timestamp", "blockTimestamp", "amountUSD"]
+HASH_MEMBERS = ["hash", "transactionHash", "tx_hash"]
+TIME_MEMBERS = ["timestamp", "blockTimestamp"]
+TEXT_MEMBERS = [*HASH_MEMBERS, *TIME_MEMBERS, "amountUSD"]
 RECORD_MEMBERS = TYPED_MEMBERS + TEXT_MEMBERS
 MEMBERS_SCHEMA = (
     "struct<"
@@ -92,7 +94,7 @@ def classify_dump_files(d: DumpDirectory) -> DataFrame:
     """
     body = F.col("body")
     files = spread(d.files.where(is_dump_name(F.col("file_name")))).select(
-        "file_name", "body", "landing_id", "landed_at", F.from_json("body", "map<string,string>", STRICT_JSON).alias("doc")
+        "file_name", "body", "landing_id", "landed_at", F.from_json(J.numbers_in_quotes(F.col("body"), J.MARK), "map<string,string>", STRICT_JSON).alias("doc")
     )
     wrapped = F.json_object_keys(F.concat(F.lit('{"x":'), body, F.lit(',"y":0}')))
     alone = F.coalesce(wrapped == F.array(F.lit("x"), F.lit("y")), F.lit(False))
@@ -124,8 +126,8 @@ def _file_records(d: DumpDirectory) -> DataFrame:
         F.from_json("member.value", "array<string>").alias("items"),
     ).where(F.size("items") > 0)
     exploded = lists.select(
-        "file_name", "landing_id", "landed_at", "key_pos", "action_key", F.posexplode("items").alias("record_pos", "record")
-    )
+        "file_name", "landing_id", "landed_at", "key_pos", "action_key", F.posexplode("items").alias("record_pos", "marked")
+    ).withColumn("record", J.marked_numbers_restored(F.col("marked")))
     return exploded.select(
         F.lit(SOURCE_FILES).alias("source"),
         "file_name",
@@ -214,6 +216,7 @@ def record_fields(records: DataFrame) -> DataFrame:
     keep = [c for c in records.columns if c not in ("m", "record")]
     members = records.select(
         *keep,
+        F.col("record").alias("_record"),
         *[F.col("m").getField(m).alias(f"_{m}") for m in RECORD_MEMBERS],
     )
     c = F.col
@@ -224,8 +227,8 @@ def record_fields(records: DataFrame) -> DataFrame:
         c("_liquidator").isNotNull().alias("has_liquidator"),
         c("_user").isNotNull().alias("has_user"),
         c("_account").isNotNull().alias("has_account"),
-        F.coalesce(c("_hash"), c("_transactionHash"), c("_tx_hash")).alias("tx_hash"),
-        time_raw.alias("time_raw"),
+        J.as_written(F.coalesce(c("_hash"), c("_transactionHash"), c("_tx_hash")), c("_record"), *HASH_MEMBERS).alias("tx_hash"),
+        J.as_written(time_raw, c("_record"), *TIME_MEMBERS).alias("time_raw"),
         J.parse_decimal_text(time_raw).alias("epoch"),
         J.parse_decimal_text(c("_amountUSD")).alias("amount_usd"),
         "_asset",
@@ -352,6 +355,11 @@ def lower_wallet(df: DataFrame) -> DataFrame:
     return df.withColumn("wallet", F.lower("wallet"))
 
 
+def as_transactions(kept: DataFrame) -> DataFrame:
+    """Kept legs in the seven transaction columns, wallets lower-cased."""
+    return lower_wallet(kept).select(*TRANSACTION_COLUMNS)
+
+
 # ------------------------------------------------------------- pipeline ----
 
 
@@ -385,7 +393,7 @@ class Ingest:
 
     @property
     def transactions(self) -> DataFrame:
-        return lower_wallet(self.kept).select(*TRANSACTION_COLUMNS)
+        return as_transactions(self.kept)
 
 
 def ingest(d: DumpDirectory, unit: str = "auto", merge_copies: bool = True, pin: bool = True) -> Ingest:

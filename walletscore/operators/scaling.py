@@ -8,7 +8,7 @@ transform itself is a plain Column expression evaluated per wallet.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ MODEL_FEATURES = [f for fs in MODEL.values() for f in fs]
 INVERTED = ["liquidation_count", "log_tx_freq_per_day", "log_usd_amount_std"]
 MAX_KNOTS = 100
 
+OrderStatistics = Callable[[Mapping[str, Iterable[int]]], dict[str, dict[int, float]]]
+
 KNOTS_SCHEMA = "feature string, knots array<double>"
 STORED_KNOTS_SCHEMA = "scaler_name string, feature string, knots array<double>, fitted_at timestamp"
 
@@ -35,18 +37,23 @@ def knot_count(n: int) -> int:
     return min(max(2, min(MAX_KNOTS, n // 10)), n)
 
 
-def fit_knots(features: DataFrame, n: int, columns: Sequence[str] = MODEL_FEATURES) -> dict[str, list[float]]:
+def fit_knots(
+    features: DataFrame, n: int, columns: Sequence[str] = MODEL_FEATURES, statistics: OrderStatistics | None = None
+) -> dict[str, list[float]]:
     """Exact knots of each column: m evenly spaced, linearly interpolated quantiles.
 
     Knot j sits at position j (n - 1) / (m - 1) of the sorted values; the
     position is split into whole rank and fraction with integer arithmetic.
+    ``statistics`` gives the values at the ranks asked for, where something
+    better than a pass over ``features`` can.
     """
     if n <= 0:
         raise ValueError("cannot fit a scaler on zero wallets")
     m = knot_count(n)
     points = [(0, 0, 0.0)] if m == 1 else [Q.interpolation_points(j * (n - 1), m - 1) for j in range(m)]
     ranks = sorted({r for lo, hi, _ in points for r in (lo, hi)})
-    stats = Q.column_order_statistics(features, {c: ranks for c in columns})
+    wanted = {c: ranks for c in columns}
+    stats = statistics(wanted) if statistics else Q.column_order_statistics(features, wanted)
     return {c: [Q.interpolate(stats[c][lo], stats[c][hi], f) for lo, hi, f in points] for c in columns}
 
 
@@ -92,6 +99,12 @@ def quantile_transform(features: DataFrame, knots: Mapping[str, Sequence[float]]
     return features.select("wallet", *[scaled(F.col(f), knots[f]).alias(f"{f}_scaled") for f in cols])
 
 
+def oriented(feature: str, knots: Sequence[float]) -> Column:
+    """The feature scaled so that more is better."""
+    v = scaled(F.col(feature), knots)
+    return F.lit(1.0) - v if feature in INVERTED else v
+
+
 def orient(scaled_df: DataFrame) -> DataFrame:
     """Flip the scaled features where higher is worse: v -> 1 - v."""
     out = []

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .scaling import INVERTED, MODEL, MODEL_FEATURES, scaled
+from .scaling import MODEL, MODEL_FEATURES, oriented
 
 COMPONENTS = list(MODEL)
 BASE_WEIGHTS = {"health": 0.45, "trust": 0.35, "risk": 0.20}
@@ -121,13 +121,9 @@ def with_components(features: DataFrame, knots: Mapping[str, Sequence[float]]) -
     if not present:
         raise ValueError("no model feature to score")
 
-    def oriented(f: str) -> Column:
-        v = scaled(F.col(f), knots[f])
-        return F.lit(1.0) - v if f in INVERTED else v
-
     comps = []
     for comp, feats in MODEL.items():
-        cols = [oriented(f) for f in feats if f in present]
+        cols = [oriented(f, knots[f]) for f in feats if f in present]
         value = F.lit(0.0) if not cols else sum(cols[1:], cols[0]) / F.lit(float(len(cols)))
         comps.append(value.alias(f"{comp}_score"))
     return features.select("*", *comps)

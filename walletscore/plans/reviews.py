@@ -15,11 +15,12 @@ from ..operators import ingest as I
 from ..operators import scaling as S
 from ..operators import scoring as SC
 from ..operators.features import build_features
-from ..session import materialize
+from ..session import job, materialize
 from ..sources.tables import read_dump_directory, read_stored_knots, table_path
 from . import scoring as P
 
 
+@job(order=("rank",))
 def top_wallet_profiles(spark: SparkSession, tables_dir: str, k: int = A.COHORT) -> DataFrame:
     """The best K wallets with the components, repayment and history behind their scores."""
     A.check_k(k)
@@ -40,8 +41,7 @@ def explain_scores(features: DataFrame, knots: dict[str, list[float]], weights:
             scaled.cast("double").alias("scaled"), F.lit(most).alias("max_points"), points.alias("points"),
         )
 
-    oriented = S.orient(S.quantile_transform(features, knots))
-    rows = features.select("wallet", "ever_liquidated", *S.MODEL_FEATURES).join(oriented, "wallet")
+    rows = features.select("*", *[S.oriented(f, knots[f]).alias(f"{f}_scaled") for f in S.MODEL_FEATURES])
     items, total = [], F.lit(0.0)
     for component, names in SC.MODEL.items():
         most = 100 * weights[component] / len(names)
@@ -58,6 +58,7 @@ def explain_scores(features: DataFrame, knots: dict[str, list[float]], weights:
     return rows.withColumn("total", total).select("wallet", F.inline(F.array_compact(F.array(*items, *penalties))))
 
 
+@job
 def score_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every wallet's score, taken apart into points per feature and penalty."""
     run = P.prepare(read_dump_directory(spark, tables_dir))
@@ -77,6 +78,7 @@ def usable_scalers(stored: DataFrame) -> dict[str, dict[str, list[float]] | None
     return {name: knots if knots and all(math.isfinite(v) for k in knots.values() for v in k) else None for name, knots in found.items()}
 
 
+@job
 def scaler_staleness(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
     """How far each stored scaler's scores are from those of a scaler fitted on the current wallets."""
     run = P.prepare(read_dump_directory(spark, tables_dir))
@@ -97,6 +99,7 @@ def scaler_staleness(spark: SparkSession, tables_dir: str, k: int = 1000) -> Dat
     return spark.createDataFrame(rows, STALENESS_SCHEMA)
 
 
+@job
 def missed_liquidations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Liquidated wallets of which a liquidation was lost to deduplication, and their score with the penalty."""
     stages = I.require_batches(I.ingest(read_dump_directory(spark, tables_dir), merge_copies=False))
@@ -110,6 +113,7 @@ def missed_liquidations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.where("missed > 0").join(scores, "wallet", "left").select("wallet", "liquidations", "missed", "score", penalised.alias("penalised_score"))
 
 
+@job
 def score_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2022-01-01T00:00:00Z") -> DataFrame:
     """Per band of ten points: wallets scored on what they did before ``cutoff``, and how many got into trouble after it."""
     stages = I.require_batches(I.ingest(read_dump_directory(spark, tables_dir), merge_copies=False))
@@ -133,6 +137,7 @@ def score_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2022-01-
     return bands.join(counted, "band", "left").select("band", *counts).withColumn("flagged_share", share)
 
 
+@job
 def wallet_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every wallet's score after each landing, and its change since the landing before.
 

@@ -13,7 +13,7 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..operators import analysis as A
@@ -47,15 +47,18 @@ class ScoringRun:
         if not self.knots and not self.wallets:
             return {f: [0.0, 1.0] for f in MODEL_FEATURES}  # nothing to scale, but the columns stay the same
         if not self.knots:
-            self.knots = fit_knots(self.features, self.wallets)
+            # The table finds its caps in the same pass, so the features are asked for afterwards.
+            self.knots = fit_knots(self.table.base, self.wallets, statistics=self.table.order_statistics)
         return self.knots
 
     def scores(self, weights: Mapping[str, float] = BASE_WEIGHTS) -> DataFrame:
         """Features plus the five score columns, for every wallet."""
-        return score(self.features, self.fit(), weights)
+        knots = self.fit()
+        return score(self.features, knots, weights)
 
     def components(self) -> DataFrame:
-        return with_components(self.features, self.fit())
+        knots = self.fit()
+        return with_components(self.features, knots)
 
 
 def prepare(d: DumpDirectory, unit: str = "auto") -> ScoringRun:
@@ -90,12 +93,14 @@ def load_and_report(d: DumpDirectory, output_dir: str, unit: str = "auto") -> Da
     """Write the clean transactions, and what was left out, as tables under ``output_dir``.
 
     ``transactions`` is returned; ``skipped_files`` and ``rejected_batches``
-    name each file and batch left out, with the reason. Their sizes and the
-    number of duplicates are logged. Records are parsed once for all of it.
+    name each file and batch left out, with the reason, as does the log, which
+    also gives the number of duplicates. Records are parsed once for all of it.
     """
     stages = I.require_batches(I.ingest(d, unit))
+    before, after = Observation(), Observation()
+    kept = I.earliest_per_hash(stages.complete.observe(before, F.count("*").alias("rows")))
     tables = {
-        "transactions": stages.transactions,
+        "transactions": I.as_transactions(kept).observe(after, F.count("*").alias("rows")),
         "skipped_files": I.corrupt_dump_files(d),
         "rejected_batches": stages.rejected_batches,
     }
@@ -103,12 +108,24 @@ def load_and_report(d: DumpDirectory, output_dir: str, unit: str = "auto") -> Da
         path = os.path.join(output_dir, name)
         table.write.mode("overwrite").parquet(path)
         tables[name] = table.sparkSession.read.parquet(path)
-    for name in ("skipped_files", "rejected_batches"):
-        log.warning("%s: %d, listed in %s", name.replace("_", " "), tables[name].count(), os.path.join(output_dir, name))
-    log.info("dropped %d duplicate transactions", stages.complete.count() - tables["transactions"].count())
+    log_skipped_files(tables["skipped_files"])
+    log_rejected_batches(tables["rejected_batches"])
+    log.info("dropped %d duplicate transactions", before.get["rows"] - after.get["rows"])
     return tables["transactions"]
 
 
+def log_skipped_files(skipped: DataFrame) -> None:
+    """Name each skipped file in the log. The rows come one partition at a time."""
+    for r in skipped.toLocalIterator():
+        log.warning("skipped %s: %s", r["file_name"], r["reason"])
+
+
+def log_rejected_batches(rejected: DataFrame) -> None:
+    """Name each rejected batch in the log. The rows come one partition at a time."""
+    for r in rejected.toLocalIterator():
+        log.warning("rejected batch %d (%s) of %s: %s", r["key_pos"], r["action_key"], r["file_name"], r["reason"])
+
+
 def score_and_export(
     d: DumpDirectory,
     output_dir: str,
@@ -184,11 +201,11 @@ def weight_sensitivity(run: ScoringRun, k: int = 1000, output_dir: str | None =
 
 
 def listed(cohort: DataFrame, name: str) -> DataFrame:
-    """``cohort`` (20 wallets at most), pinned, with its rows written to the log."""
-    cohort = materialize(cohort)
-    for r in cohort.collect():
+    """``cohort`` (20 wallets at most) as a small local table, with its rows written to the log."""
+    rows = cohort.collect()
+    for r in rows:
         log.info("%s: %s", name, ", ".join(f"{k} {v}" for k, v in r.asDict().items()))
-    return cohort
+    return cohort.sparkSession.createDataFrame(rows, cohort.schema)
 
 
 def top_cohort(scores: DataFrame) -> DataFrame:
@@ -207,11 +224,11 @@ def model_validation(scores: DataFrame, output_dir: str | None = None) -> DataFr
     With ``output_dir``, the tables ``score_histogram``, ``score_density``,
     ``top_cohort`` and ``bottom_cohort`` are written there.
     """
-    scores = materialize(scores)
-    summary = A.score_summary(scores)
+    counts = A.score_counts(scores)
+    summary = A.score_summary(counts)
     top, bottom = top_cohort(scores), bottom_cohort(scores)
     if output_dir:
-        parts = {"score_histogram": A.score_histogram(scores), "score_density": A.score_density(scores), "top_cohort": top, "bottom_cohort": bottom}
+        parts = {"score_histogram": A.score_histogram(counts), "score_density": A.score_density(counts), "top_cohort": top, "bottom_cohort": bottom}
         for name, table in parts.items():
             table.write.mode("overwrite").parquet(os.path.join(output_dir, name))
     t = A.top_cohort_checks(top).select(

@@ -1,8 +1,12 @@
-"""Session helpers: recommended settings and lineage cuts."""
+"""Session helpers: recommended settings, lineage cuts and the tables that a job leaves behind."""
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +44,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+# What materialize() made since the innermost intermediate_tables() block began: paths and cached frames.
+_made: ContextVar[list[str | DataFrame] | None] = ContextVar("made", default=None)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
@@ -48,19 +56,81 @@ def materialize(df: DataFrame) -> DataFrame:
     retried tasks after a lost executor) see exactly these rows, get column
     pruning and real size statistics for join planning. Without a checkpoint
     folder the rows are cached on memory and disk instead, which Spark
-    recomputes from lineage on loss.
+    recomputes from lineage on loss. Inside ``intermediate_tables`` the table
+    lasts until the block ends.
     """
     spark = df.sparkSession
+    made = _made.get()
     root = checkpoint_dir(spark)
     if root:
         path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        if made is not None:
+            made.append(path)
         df.write.parquet(path)
         return spark.read.parquet(path)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
+    if made is not None:
+        made.append(cached)
     return cached
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[list[str | DataFrame]]:
+    """Drops, when the block ends, what ``materialize`` made inside it; nothing else is touched."""
+    made: list[str | DataFrame] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+        for item in made:
+            if isinstance(item, DataFrame):
+                item.unpersist()
+            else:
+                delete_folder(spark, item)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    sc = spark.sparkContext
+    at = sc._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(sc._jsc.hadoopConfiguration()).delete(at, True)
+
+
+def reads_any(df: DataFrame, made: list[str | DataFrame]) -> bool:
+    """Whether ``df`` still needs one of these tables."""
+    if any(isinstance(item, DataFrame) for item in made):
+        return True
+    names = [item.rsplit("/", 1)[1] for item in made]  # unique; the paths before them may be spelled in several ways
+    return any(name in file for file in df.inputFiles() for name in names)
+
+
+def job(run: Callable[..., DataFrame] | None = None, *, order: tuple[str, ...] = ()) -> Callable[..., DataFrame]:
+    """Marks a function (spark, ...) -> DataFrame as a job that owns its intermediate tables.
+
+    They are deleted when it returns. A result that is still to be computed
+    from them is written as a table first; ``order`` names the columns it is
+    sorted by, ascending.
+    """
+    if run is None:
+        return functools.partial(job, order=order)
+
+    @functools.wraps(run)
+    def owned(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        outer = _made.get()
+        with intermediate_tables(spark) as made:
+            result = run(spark, *args, **kwargs)
+            if made and reads_any(result, made):
+                token = _made.set(outer)
+                try:
+                    result = materialize(result)
+                finally:
+                    _made.reset(token)
+        return result.orderBy(*order) if order else result
+
+    return owned
+
+
 def path_status(spark: SparkSession, path: str) -> str | None:
     """'file', 'folder' or None if nothing is there, in whatever store ``path`` names. Errors of the store are raised."""
     sc = spark.sparkContext

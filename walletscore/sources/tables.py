@@ -64,10 +64,6 @@ class DumpDirectory:
         cols = ["file_name", "landing_id", "landed_at"]
         return self.files.select(*cols).unionByName(self.records.select(*cols).distinct())
 
-    def without_files(self) -> "DumpDirectory":
-        """The landed records alone, as if no small files had arrived."""
-        return DumpDirectory(self.files.limit(0), self.records)
-
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of a table stored as ``<base_dir>/<name>.parquet``."""
@@ -77,7 +73,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_dump_directory(spark: SparkSession, base_dir: str) -> DumpDirectory:
     """The dump directory from ``dump_files`` and ``tx_records`` tables under ``base_dir``."""
     return DumpDirectory.read(spark, table_path(base_dir, "dump_files"), table_path(base_dir, "tx_records"))
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -25,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import ingest as I
 from ..operators.features import CORE_ACTIONS
-from ..plans.incremental import STORED_COLUMNS, as_transactions
-from ..session import path_status
+from ..plans.incremental import STORED_COLUMNS
+from ..session import intermediate_tables, path_status
 from ..sources.tables import TX_RECORDS_SCHEMA, DumpDirectory
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def transactions_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current transactions table: earliest leg per tx_hash over the log."""
-    return as_transactions(I.earliest_per_hash(read_log(spark, table_dir)))
+    return I.as_transactions(I.earliest_per_hash(read_log(spark, table_dir)))
 
 
 def wallet_totals(transactions: DataFrame) -> DataFrame:
@@ -128,17 +128,33 @@ def update_totals(spark: SparkSession, table_dir: str, batch_id: int, batch_hash
     totals.unionByName(gone).write.mode("overwrite").parquet(os.path.join(table_dir, "wallet_totals", f"after={batch_id:012d}"))
 
 
+def landing_report(stages: I.Ingest) -> DataFrame:
+    """(landing_id, rejected_batches, duplicates) for each landing of a micro-batch.
+
+    A duplicate is a complete leg that another one of the micro-batch precedes.
+    """
+    files = stages.fields.select("file_name", "landing_id").distinct()
+    rejected = stages.rejected_batches.join(files, "file_name").groupBy("landing_id").agg(F.count("*").alias("rejected_batches"))
+    complete = stages.complete.groupBy("landing_id").agg(F.count("*").alias("complete"))
+    kept = stages.kept.groupBy("landing_id").agg(F.count("*").alias("kept"))
+    counts = files.select("landing_id").distinct().join(rejected, "landing_id", "left").join(complete, "landing_id", "left").join(kept, "landing_id", "left")
+    duplicates = F.coalesce("complete", F.lit(0)) - F.coalesce("kept", F.lit(0))
+    return counts.select("landing_id", F.coalesce("rejected_batches", F.lit(0)).alias("rejected_batches"), duplicates.alias("duplicates"))
+
+
 def _process(table_dir: str, unit: str, with_totals: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
+        with intermediate_tables(batch.sparkSession):
+            store(batch, batch_id)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         d = DumpDirectory(spark.createDataFrame([], "file_name string, body string, landing_id bigint, landed_at timestamp"), batch)
         stages = I.ingest(d, unit, merge_copies=True)
         kept = stages.kept.select(*STORED_COLUMNS)
         kept.write.mode("overwrite").parquet(os.path.join(log_path(table_dir), f"batch={batch_id}"))
-        rejected = stages.rejected_batches.count()
-        dup = I.duplicate_count(stages.complete).first()
-        landings = [r["landing_id"] for r in batch.select("landing_id").distinct().collect()]
-        log.info("batch %d landings %s: %d rejected batches, %s duplicates", batch_id, landings, rejected, dup["duplicates"])
+        for r in landing_report(stages).toLocalIterator():
+            log.info("landing %s: %d rejected batches, %d duplicates", r["landing_id"], r["rejected_batches"], r["duplicates"])
         if with_totals:
             hashes = spark.read.parquet(os.path.join(log_path(table_dir), f"batch={batch_id}")).select("tx_hash").distinct()
             update_totals(spark, table_dir, batch_id, hashes)
