@@ -25,8 +25,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def ensure_shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a new local one where the session names none (single machine)."""
+    """The folder in ``spark.checkpoint.dir``; a new local one where a session on a single machine names none."""
     if not checkpoint_dir(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="walletscore-text-"))
     return checkpoint_dir(spark)
 
