@@ -8,6 +8,7 @@ transform itself is a plain Column expression evaluated per wallet.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,6 +68,10 @@ def knots_from_frame(df: DataFrame) -> dict[str, list[float]]:
     return {r["feature"]: list(r["knots"]) for r in df.select("feature", "knots").collect()}
 
 
+def double_literal(v: float) -> str:
+    return f"{float(v)!r}D" if math.isfinite(v) else f"double('{float(v)!r}')"
+
+
 def scaled(x: Column, knots: Sequence[float]) -> Column:
     """Uniform quantile transform of ``x`` with ascending knots q[0..m-1].
 
@@ -77,7 +82,8 @@ def scaled(x: Column, knots: Sequence[float]) -> Column:
     m = len(knots)
     if m == 0:
         raise ValueError("a scaler needs at least one knot")
-    q = F.array(*[F.lit(float(v)) for v in knots])
+    # One SQL literal: a hundred single ones take longer to send to the JVM than small tables take to score.
+    q = F.expr(f"array({', '.join(double_literal(v) for v in knots)})")
     below = F.size(F.filter(q, lambda k: k < x))
     upto = F.size(F.filter(q, lambda k: k <= x))
     span = float(max(m - 1, 1))

@@ -20,7 +20,7 @@ from ..operators import analysis as A
 from ..operators import ingest as I
 from ..operators.features import FeatureTable, build_features
 from ..operators.scaling import MODEL_FEATURES, fit_knots, read_saved_knots, save_knots, stored_knots
-from ..operators.scoring import BASE_WEIGHTS, override_counts, score, validate_weights, with_components
+from ..operators.scoring import BASE_WEIGHTS, COMPONENTS, override_counts, score, validate_weights, with_components
 from ..session import materialize, path_status
 from ..sources.tables import DumpDirectory
 
@@ -175,7 +175,8 @@ def score_and_export(
 
 def scenario_run(run: ScoringRun, scenarios: Mapping[str, Mapping[str, float]]) -> DataFrame:
     """(scenario, wallet, raw_score, score) under every weighting, components computed once."""
-    return A.scenario_scores(run.components(), scenarios)
+    components = run.components().select("wallet", "ever_liquidated", "repayment_ratio", *[f"{c}_score" for c in COMPONENTS])
+    return A.scenario_scores(materialize(components), scenarios)
 
 
 def weight_sensitivity(run: ScoringRun, k: int = 1000, output_dir: str | None = None) -> DataFrame:
