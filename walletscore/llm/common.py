@@ -70,14 +70,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text in lower case: its runs of letters and digits."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def word_shingles(text: Column, k: int = 5) -> Column:
     """Distinct 64-bit hashes of all runs of ``k`` words; letters and digits count, case doesn't.
 
     A shorter text is one run of all its words; a text without words has none.
     """
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     runs = let(
-        words,
+        words_of(text),
         lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - k + 1, F.lit(1))), lambda i: F.when(F.size(w) > 0, F.xxhash64(F.slice(w, i, k)))),
     )
     return F.coalesce(F.array_distinct(F.array_compact(runs)), F.array().cast("array<bigint>"))

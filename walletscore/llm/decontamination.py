@@ -10,16 +10,16 @@ documents that hit a sketch are then compared with the whole item.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscore.llm.common import keep, read_table, word_shingles
+from walletscore.llm.common import keep, read_table, word_shingles, words_of
 
-THRESHOLD = 0.8
+THRESHOLD, WORDS = 0.8, 5
 
 
 def sketched(benchmark: DataFrame, threshold: float) -> DataFrame:
-    """item_id, shingles, and sketch: enough of the smallest hashes that one must lie in every match.
+    """item_id, words, shingles, and sketch: enough of the smallest hashes that one must lie in every match.
 
     An item of n shingles may miss n - ceil(threshold n) of them, so one more
     than that is enough. The number is set for the largest size of the class
@@ -28,7 +28,7 @@ def sketched(benchmark: DataFrame, threshold: float) -> DataFrame:
     largest = F.pow(F.lit(2), F.floor(F.log2(F.size("shingles"))) + 1) - 1
     enough = (largest - F.ceil(largest * threshold - 1e-9) + 1).cast("int")
     return (
-        benchmark.select("item_id", word_shingles(F.col("text")).alias("shingles"))
+        benchmark.select("item_id", F.size(words_of(F.col("text"))).alias("words"), word_shingles(F.col("text"), WORDS).alias("shingles"))
         .where(F.size("shingles") > 0)
         .withColumn("sketch", F.slice(F.array_sort("shingles"), F.lit(1), enough))
     )
@@ -39,13 +39,19 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, threshold: float = TH
 
     ``docs`` has a text column, ``benchmark`` has item_id and text. Returns
     text_key (``xxhash64`` of the text), item_id and containment, one row per
-    distinct text and item. Texts and items without words match nothing; an
-    item of under five words matches a text of the same words only.
+    distinct text and item. Texts and items without words match nothing. An
+    item of under five words is found wherever its words follow each other.
     """
     items = keep(sketched(benchmark, threshold))
+    short = [r["words"] for r in items.where(F.col("words") < WORDS).select("words").distinct().collect()]  # four sizes at most
+
+    def shingles(text: Column) -> Column:
+        every = [word_shingles(text, k) for k in (WORDS, *short)]
+        return F.array_distinct(F.concat(*every)) if short else every[0]
+
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text is not null")
     hits = (
-        texts.select("text_key", F.explode(word_shingles(F.col("text"))).alias("hash"))
+        texts.select("text_key", F.explode(shingles(F.col("text"))).alias("hash"))
         .join(items.select("item_id", F.explode("sketch").alias("hash")), "hash")
         .select("text_key", "item_id")
         .distinct()
@@ -55,7 +61,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, threshold: float = TH
     shared = F.size(F.array_intersect("found", "shingles")) / F.size("shingles")
     return (
         texts.join(candidates, "text_key")
-        .withColumn("found", word_shingles(F.col("text")))
+        .withColumn("found", shingles(F.col("text")))
         .join(items.select("item_id", "shingles"), "item_id")
         .select("text_key", "item_id", shared.alias("containment"))
         .where(F.col("containment") >= threshold)

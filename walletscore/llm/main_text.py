@@ -15,6 +15,7 @@ from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 import pandas as pd
@@ -57,12 +58,13 @@ ARTICLE, ARTICLE_NAMES = frozenset({"article", "main"}), frozenset("article main
 NEXT, SIBLING = 0.6, 0.8
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     tag: str
     place: int  # 1 in an article, -2 in boilerplate, else 0
     marks: frozenset[str]
     key: int
+    holder: int = 0  # place in the stack of the innermost element, up to this one, that is no formatting
 
 
 class Block(NamedTuple):
@@ -103,15 +105,20 @@ def blocks(html: str) -> list[Block]:
     """The page's text blocks."""
     found, text, linked = [], [], 0
     stack = [Element("", 0, frozenset(), 0)]
+    opened: Counter[str] = Counter()
     n = at = links = 0
 
+    def leave() -> str:
+        tag = stack.pop().tag
+        opened[tag] -= 1
+        return tag
+
     def close() -> None:
         nonlocal linked
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            holder = next(e for e in reversed(stack) if e.tag not in INLINE)
-            parent = stack[max(0, stack.index(holder) - 1)]
-            found.append(Block(joined, stack[-1].place, stack[-1].marks, parent.key, linked, holder.tag))
+            holder = stack[-1].holder
+            found.append(Block(joined, stack[-1].place, stack[-1].marks, stack[max(0, holder - 1)].key, linked, stack[holder].tag))
         text.clear()
         linked = 0
 
@@ -131,15 +138,16 @@ def blocks(html: str) -> list[Block]:
                 continue
             close()
         if m[2]:
-            if any(e.tag == tag for e in stack):
-                while stack.pop().tag != tag:
+            if opened[tag]:
+                while leave() != tag:
                     pass
         elif tag not in VOID and not m[4].endswith("/"):
             if tag not in INLINE:  # formatting left open and paragraphs end where the next block begins
                 while stack[-1].tag in INLINE or stack[-1].tag == "p" or tag == stack[-1].tag in ("li", "dt", "dd", "td", "th", "tr", "option"):
-                    stack.pop()
+                    leave()
             n += 1
-            stack.append(Element(tag, *place_of(tag, m[4], stack[-1]), n))
+            opened[tag] += 1
+            stack.append(Element(tag, *place_of(tag, m[4], stack[-1]), n, stack[-1].holder if tag in INLINE else len(stack)))
         links = tag == "a" and not m[2] or links and tag in INLINE and tag != "a"
     if at < len(html):
         text.append(html[at:])
@@ -208,25 +216,25 @@ def minimum_cut(gain: list[float], edges: list[tuple[int, int, float]]) -> list[
                     queue.append(b)
         if sink not in level:
             return [i in level for i in range(len(gain))]
-        ways = [iter(x) for x in left]
+        ways = [[b for b in x if level.get(b) == level.get(a, -2) + 1] for a, x in enumerate(left)]
         path = [source]
-        while path:  # every path of this length, one after another
+        while path:  # every path of this length, one after another; a way once used up is not tried again
             a = path[-1]
             if a == sink:
                 flow = min(left[x][y] for x, y in zip(path, path[1:], strict=False))
                 for x, y in zip(path, path[1:], strict=False):
                     left[x][y] -= flow
                     left[y][x] += flow
-                path, ways[source] = [source], iter(left[source])
+                path = [source]
                 continue
-            b = next((b for b in ways[a] if left[a][b] > 1e-9 and level.get(b) == level[a] + 1), None)
-            if b is not None:
-                path.append(b)
+            while ways[a] and left[a][ways[a][-1]] <= 1e-9:
+                ways[a].pop()
+            if ways[a]:
+                path.append(ways[a][-1])
             else:
-                level[a] = -1
                 path.pop()
                 if path:
-                    ways[path[-1]] = iter(left[path[-1]])
+                    ways[path[-1]].pop()
 
 
 def extract(html: str) -> str:
@@ -234,13 +242,14 @@ def extract(html: str) -> str:
     found = blocks(html)
     telling = telling_marks(found)
     gain = [content_price(b, telling) for b in found]
-    edges, last = [], {}
-    for i, block in enumerate(found):
-        if i:
-            edges.append((i - 1, i, NEXT))
-        if block.parent in last:
-            edges.append((last[block.parent], i, SIBLING))
-        last[block.parent] = i
+    # Two neighbours on either side can't save a block below this price, so it has no say in what they are.
+    open_blocks = [i for i, g in enumerate(gain) if g > -2 * (NEXT + SIBLING)]
+    edges, last = [(i, j, NEXT) for i, j in pairwise(open_blocks)], {}
+    for i in open_blocks:
+        parent = found[i].parent
+        if parent in last:
+            edges.append((last[parent], i, SIBLING))
+        last[parent] = i
     return " ".join(b.text for b, keep in zip(found, minimum_cut(gain, edges), strict=True) if keep)
 
 

@@ -210,5 +210,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id"), key.alias("text_key")).join(classes, "text_key")
     best = rows.groupBy("class_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("best"))
     best = keep(best.select(F.col("best.doc_id").alias("kept_id"), F.col("best.text_key").alias("kept_key")))
-    stay = docs.join(best, (key == F.col("kept_key")) & docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    own_key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    stay = docs.join(best, (own_key == best["kept_key"]) & docs["doc_id"].eqNullSafe(best["kept_id"]), "left_semi")
     return stay.dropDuplicates(["doc_id", "text"])

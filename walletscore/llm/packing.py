@@ -10,8 +10,10 @@ packed by itself: no task waits for another, and a lost one can be redone.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,7 @@ from walletscore.llm.common import keep, read_table, python_workers, tokenizer_p
 from walletscore.llm.token_counts import byte_letters
 
 DIMENSIONS, BITS = 4, 8
-CACHED_CHARS, CACHED_WORDS = 40, 200_000
+CACHED_CHARS, CACHED_WORDS = 40, 500_000
 #: Words encoded and pieces returned at a time; the library's results take far more memory than the ids.
 WORDS_AT_A_TIME, PIECES_AT_A_TIME = 4096, 500
 #: A word of Latin letters, and the punctuation after it: composed already, and cut in no other place.
@@ -45,7 +47,8 @@ class WordIds(dict):
         self.merge = self.tokenizer.model.tokenize
         self.letters = dict(enumerate(byte_letters()))
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.typecode = "H" if size <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.typecode)
         # Fixed pseudo-random directions: the hashed projection of each token id.
         self.directions = np.random.default_rng(7).standard_normal((size, DIMENSIONS)).astype("float32")
 
@@ -53,14 +56,15 @@ class WordIds(dict):
         """The ids of lower-case Latin letters or of a run of punctuation."""
         if (ids := self.get(piece)) is None:
             signs = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-            ids = self[piece] = np.array([t.id for t in self.merge(signs)], self.dtype).tobytes()
+            ids = self[piece] = array(self.typecode, [t.id for t in self.merge(signs)]).tobytes()
         return ids
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """The ids of each text followed by ``end``."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        if len(self) > CACHED_WORDS:  # common words come early in a text collection, so the younger half goes
+            for word in list(islice(reversed(self), len(self) // 2)):
+                del self[word]
         new = [w for w in set().union(*split) if w not in self]
         rest = []
         for word in new:
@@ -70,7 +74,7 @@ class WordIds(dict):
                 rest.append(word)
         for some in (rest[k : k + WORDS_AT_A_TIME] for k in range(0, len(rest), WORDS_AT_A_TIME)):
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, self.dtype).tobytes()
+                self[word] = array(self.typecode, found.ids).tobytes()
         tail = np.array([end], self.dtype).tobytes()
         packed = [b"".join(map(self.__getitem__, words)) + tail for words in split]
         for word in new:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from walletscore.llm.common import let, read_table
 
 KINDS = ["email", "ip", "card", "phone", "id"]
+#: Elements of long arrays that are handled together.
+CHUNK = 256
 
 #: Strict patterns. The look-behinds and possessive repeats keep long runs of letters or digits linear.
 STRICT = {
@@ -29,7 +31,7 @@ STRICT = {
 }
 #: Loose patterns: spelled-out addresses, national phone numbers, social security numbers.
 LOOSE = {
-    "email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+ ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?[\[(]dot[\])] ?[a-z0-9-]{1,63}|\.[a-z0-9-]{1,63})+",
+    "email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+ ?[\[(]at[\])] ?[a-z0-9-]{1,63}+(?: ?[\[(]dot[\])] ?[a-z0-9-]{1,63}+|\.[a-z0-9-]{1,63}+)++",
     "phone": r"(?<![0-9A-Za-z+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])",
     "id": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
 }
@@ -52,23 +54,47 @@ GAZETTEER = {
 }
 
 
+def chunks(values: Column) -> Column:
+    """An array in parts of ``CHUNK`` elements, so that no step below takes time in the square of its size."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size(values) - 1, F.lit(0)) / CHUNK).cast("int")), lambda i: F.slice(values, (i * CHUNK + 1).cast("int"), F.lit(CHUNK)))
+
+
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda a, x: a + x)
+
+
+def sums_before(values: Column) -> Column:
+    """For each of some integers, the sum of those before it."""
+
+    def within(parts: Column, sums: Column) -> Column:
+        return F.transform(parts, lambda part, i: let(total(F.slice(sums, F.lit(1), i)), lambda base: F.transform(part, lambda _, k: base + total(F.slice(part, F.lit(1), k)))))
+
+    return F.flatten(let(chunks(values), lambda parts: let(F.transform(parts, total), lambda sums: within(parts, sums))))
+
+
 def pieces(text: Column, pattern: str) -> Column:
     """All matches in order: start (code points), value and the text before, back to the previous match."""
-    return let(
-        F.struct(F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"), F.split(text, pattern, -1).alias("gaps")),
-        lambda x: F.aggregate(
-            F.zip_with(x.found, F.slice(x.gaps, F.lit(1), F.size(x.found)), lambda value, before: F.struct(value.alias("value"), before.alias("before"))),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string,before:string>>").alias("out")),
-            lambda a, m: let(
-                a["at"] + F.length(m["before"]),
-                lambda start: F.struct(
-                    (start + F.length(m["value"])).alias("at"),
-                    F.array_append(a["out"], F.struct(start.alias("start"), m["value"].alias("value"), F.right(m["before"], F.lit(40)).alias("before"))).alias("out"),
-                ),
-            ),
-            lambda a: a["out"],
-        ),
-    )
+
+    def placed(found: Column, gaps: Column) -> Column:
+        gaps = F.slice(gaps, F.lit(1), F.size(found))
+        sizes = F.zip_with(found, gaps, lambda value, gap: F.length(value) + F.length(gap))
+        matches = F.arrays_zip(found.alias("value"), gaps.alias("gap"), sums_before(sizes).alias("at"))
+        return F.transform(matches, lambda m: F.struct((m["at"] + F.length(m["gap"])).alias("start"), m["value"].alias("value"), F.right(m["gap"], F.lit(40)).alias("before")))
+
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), 0).alias("found"), F.split(text, pattern, -1).alias("gaps"))
+    return let(found, lambda x: F.when(F.size(x.found) > 0, placed(x.found, x.gaps)).otherwise(F.array().cast("array<struct<start:int,value:string,before:string>>")))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of ``others``, which are looked through part by part."""
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (b.start < a.end) & (a.start < b.end)
+
+    parts = F.transform(chunks(F.array_sort(F.transform(others, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"))))), lambda part: F.struct(
+        F.get(part, F.lit(0)).start.alias("start"), F.array_max(F.transform(part, lambda s: s.end)).alias("end"), part.alias("spans")
+    ))
+    return let(parts, lambda p: F.filter(spans, lambda c: ~F.exists(p, lambda part: F.coalesce(overlap(c, part), F.lit(False)) & F.exists(part.spans, lambda b: overlap(c, b)))))
 
 
 def luhn(digits: Column) -> Column:
@@ -125,7 +151,7 @@ def candidate_spans(text: Column) -> Column:
     loose = F.concat(*[F.when(loose_gate[k] | text.isNull(), none).otherwise(_spans(text, k, p, False)) for k, p in LOOSE.items()])
     return let(
         F.struct(strict.alias("s"), loose.alias("l")),
-        lambda x: F.concat(x.s, F.filter(x.l, lambda c: ~F.exists(x.s, lambda b: (b.start < c.end) & (c.start < b.end)))),
+        lambda x: F.concat(x.s, F.when((F.size(x.l) > 0) & (F.size(x.s) > 0), apart(x.l, x.s)).otherwise(x.l)),
     )
 
 

@@ -37,6 +37,8 @@ LETTERS = 16
 #: a to z, the word's end, and 13 signs shared by all other letters.
 ALPHABET = 40
 CACHED_WORDS = 400_000
+#: Training words that are compared with the landmarks at a time.
+BLOCK = 2048
 #: Stretched letters, and single letters in a row, as in "i d i o t".
 REPEATED = re.compile(r"(.)\1{2,}", re.S)
 SPACED = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_](?!\S)")
@@ -80,16 +82,21 @@ def features(words: list[str]) -> np.ndarray:
     for i, word in enumerate(words):
         code, weight = triple_codes(parts(word)[:1])
         np.add.at(out[i], code[0], weight)
-    return out / np.linalg.norm(out, axis=1, keepdims=True)
+        out[i] /= np.linalg.norm(out[i])
+    return out
 
 
 def kernel(words: list[str], marks: np.ndarray) -> np.ndarray:
     """The kernel value of each word with each landmark, given the landmarks' features."""
-    by_triple = np.ascontiguousarray(marks.T)
-    out = np.empty((len(words), len(marks)))
+    known = np.flatnonzero(marks.any(axis=0))  # few of all triples occur in landmarks
+    place = np.full(marks.shape[1], len(known))
+    place[known] = np.arange(len(known))
+    by_triple = np.zeros((len(known) + 1, len(marks)), "float32")
+    by_triple[:-1] = marks.T[known]
+    out = np.empty((len(words), len(marks)), "float32")
     for i, word in enumerate(words):
         code, weight = triple_codes(parts(word)[:1])
-        out[i] = weight @ by_triple[code[0]]
+        out[i] = weight.astype("float32") @ by_triple[place[code[0]]]
     return out
 
 
@@ -187,30 +194,43 @@ def counted_words(labelled: DataFrame) -> tuple[dict[str, float], dict[str, floa
     return sums[0], {w: c for w, c in sums[1].items() if w not in sums[0]}
 
 
+def blocks(words: list[str]) -> list[list[str]]:
+    return [words[at : at + BLOCK] for at in range(0, len(words), BLOCK)]
+
+
 def fit_words(toxic: dict[str, float], clean: dict[str, float]) -> Model:
     """The support vector machine of toxic against clean words.
 
     Landmarks are the most frequent toxic words and the clean words closest to them.
     """
     words = [*toxic, *clean]
-    marks = features(sorted(toxic, key=lambda w: -toxic[w])[:LANDMARKS])
-    near = np.argsort(-kernel([*clean], marks).max(axis=1), kind="stable")[:LANDMARKS] + len(toxic)
-    marks = np.vstack([marks, features([words[i] for i in near])])
+    leading = sorted(toxic, key=lambda w: -toxic[w])[:LANDMARKS]
+    marks = features(leading)
+    highest = np.concatenate([kernel(some, marks).max(axis=1) for some in blocks([*clean])])
+    near = np.argsort(-highest, kind="stable")[:LANDMARKS] + len(toxic)
+    landmarks, marks = [*leading, *(words[i] for i in near)], None
+    marks = features(landmarks)
     values, vectors = np.linalg.eigh(marks @ marks.T)
     root = vectors / np.sqrt(np.maximum(values, 1e-2))  # in these coordinates, dot products are kernel values
-    x = np.c_[kernel(words, marks) @ root, np.ones(len(words))]
+    x = np.ones((len(words), len(marks) + 1), "float32")
+    for at, some in zip(range(0, len(words), BLOCK), blocks(words), strict=True):
+        x[at : at + BLOCK, :-1] = kernel(some, marks) @ root
     y = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
     count = np.sqrt(np.r_[[*toxic.values()], [*clean.values()]])
     cost = np.where(y > 0, count / count[y > 0].sum(), 3 * count / count[y < 0].sum())
     w = np.zeros(x.shape[1])
     for _ in range(30):  # squared hinge loss by Newton's method
-        short = 1 - y * (x @ w) > 0
-        z, c = x[short], cost[short]
-        new = np.linalg.solve(z.T @ (c[:, None] * z) + 1e-4 * np.eye(len(w)), z.T @ (c * y[short]))
+        squares, pull = 1e-4 * np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(x), BLOCK):
+            z, sign, c = x[at : at + BLOCK].astype(float), y[at : at + BLOCK], cost[at : at + BLOCK]
+            c = np.where(sign * (z @ w) < 1, c, 0.0)
+            squares += z.T @ (c[:, None] * z)
+            pull += z.T @ (c * sign)
+        new = np.linalg.solve(squares, pull)
         if np.allclose(new, w, atol=1e-7):
             break
         w = new
-    return Model((marks.T @ (root @ w[:-1])).astype("float32"), float(w[-1]))
+    return Model((root @ w[:-1]).astype("float32") @ marks, float(w[-1]))
 
 
 def calibrated(model: Model, found: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> Model:
