@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -111,32 +112,56 @@ def word_hash(lang: Column, word: Column) -> Column:
     return F.xxhash64(lang, word)
 
 
-def added_up(parent: np.ndarray, word: np.ndarray, n: np.ndarray) -> pd.DataFrame:
-    """One row per distinct (parent, word), with the sum of its n."""
-    parents, p = np.unique(parent, return_inverse=True)
-    words, w = np.unique(word, return_inverse=True)
-    pairs, at = np.unique(p * len(words) + w, return_inverse=True)
-    sums = np.bincount(at, n, len(pairs)).astype(np.int64)
-    return pd.DataFrame({"parent": parents[pairs // max(len(words), 1)], "word": words[pairs % max(len(words), 1)], "n": sums})
+def flattened(arrays: pd.Series) -> np.ndarray:
+    """The words of all texts, with a 0 after each text."""
+    return np.concatenate([part for words in arrays for part in (words, [0])] or [np.zeros(0)]).astype(np.int64)
 
 
-def candidate_counts(texts: DataFrame, phrases: np.ndarray, ids: np.ndarray, whole: bool) -> DataFrame:
-    """(parent, word, n): how often each phrase, named by its id, is followed by each word, per shard of ``texts``.
+def without_rare_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``texts`` with 0 for words that are not in ``vocabulary``: no phrase holds them, and Parquet stores the rest in little space.
+
+    A vocabulary too large to broadcast leaves the texts as they are.
+    """
+    if vocabulary.count() > 4 * TRIE_PHRASES:
+        return texts
+    shared = texts.sparkSession.sparkContext.broadcast(np.sort(vocabulary.select("id").toArrow()["id"].to_numpy()))
+
+    def blank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = np.append(shared.value, 0)  # a last element for the places past the end
+        for pdf in batches:
+            flat = flattened(pdf["words"])
+            flat[known[np.searchsorted(known[:-1], flat)] != flat] = 0
+            ends = np.cumsum(pdf["words"].map(len).to_numpy() + 1)
+            yield pd.DataFrame({"words": np.split(flat, ends[:-1]) if len(pdf) else []})
+
+    return texts.mapInPandas(blank, "words array<long>")
+
+
+def added_up(pair: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    """One row per distinct pair, with the sum of its n."""
+    pairs, at = np.unique(pair, return_inverse=True)
+    return pd.DataFrame({"pair": pairs, "n": np.bincount(at, n, len(pairs)).astype(np.int64)})
+
+
+def frequent_extensions(texts: DataFrame, phrases: np.ndarray, ids: np.ndarray, nexts: np.ndarray, whole: bool, least: int) -> DataFrame:
+    """(parent, word, n): phrases, named by their ids, that are followed ``least`` times by a word of ``nexts``.
 
     With ``whole``, ``phrases`` are all frequent ones of their length, and only
-    words that end another of them are counted.
+    words that end another of them are counted. Candidates travel as small
+    numbers, the phrase's place times the number of words plus the word's place.
     """
     trie = DoubleArrayTrie(phrases)
-    id_of = np.zeros(len(trie.check), np.int64)
-    id_of[trie.accepted] = ids
-    shared = texts.sparkSession.sparkContext.broadcast((trie, id_of))
+    place = np.zeros(len(trie.check), np.int64)
+    place[trie.accepted] = np.arange(len(ids))
+    nexts = np.sort(nexts)
+    shared = texts.sparkSession.sparkContext.broadcast((trie, place, ids, nexts))
     length = phrases.shape[1]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie, id_of = shared.value
+        trie, place, _, nexts = shared.value
         gathered, rows = [], 0
         for pdf in batches:
-            flat = np.concatenate([part for words in pdf["words"] for part in (words, [0])] or [np.zeros(0, np.int64)]).astype(np.int64)
+            flat = flattened(pdf["words"])
             if len(flat) <= length:
                 continue
             code = trie.code(flat)
@@ -144,34 +169,46 @@ def candidate_counts(texts: DataFrame, phrases: np.ndarray, ids: np.ndarray, who
             state = np.ones(places, np.int64)
             for k in range(length):
                 state = trie.step(state, code[k : k + places])
-            follows = state[1:] > 0 if whole else flat[length:] != 0
-            at = np.flatnonzero((state[:-1] > 0) & follows)
-            gathered.append(added_up(id_of[state[at]], flat[at + length], np.ones(len(at))))
+            at = np.flatnonzero((state[:-1] > 0) & ((state[1:] > 0) | (not whole)))
+            word = np.minimum(np.searchsorted(nexts, flat[at + length]), len(nexts) - 1)
+            known = nexts[word] == flat[at + length]
+            gathered.append(added_up(place[state[at[known]]] * len(nexts) + word[known], np.ones(known.sum())))
             rows += len(gathered[-1])
             if rows >= GATHERED:
-                yield added_up(*(pd.concat(gathered)[c].to_numpy() for c in ("parent", "word", "n")))
+                every = pd.concat(gathered)
+                yield added_up(every["pair"].to_numpy(), every["n"].to_numpy())
                 gathered, rows = [], 0
         if gathered:
-            yield added_up(*(pd.concat(gathered)[c].to_numpy() for c in ("parent", "word", "n")))
+            every = pd.concat(gathered)
+            yield added_up(every["pair"].to_numpy(), every["n"].to_numpy())
+
+    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _, _, ids, nexts = shared.value
+        for pdf in batches:
+            pair = pdf["pair"].to_numpy()
+            yield pd.DataFrame({"parent": ids[pair // len(nexts)], "word": nexts[pair % len(nexts)], "n": pdf["n"]})
 
-    return texts.mapInPandas(count, "parent long, word long, n long")
+    summed = texts.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return summed.where(F.col("n") >= least).mapInPandas(named, "parent long, word long, n long")
 
 
 def longer_phrases(texts: DataFrame, vocabulary: DataFrame, shorter: DataFrame, length: int, least: int) -> DataFrame:
     """The frequent phrases of ``length`` words, from those with one word less."""
     tries = -(-shorter.count() // TRIE_PHRASES)
-    counted = None
-    for i in range(tries):
+    frequent = None
+    # Words are dealt out as well, so that neither broadcast grows with the vocabulary.
+    parts = -(-vocabulary.count() // TRIE_PHRASES)
+    for i, j in product(range(tries), range(parts)):
         part = shorter.where(F.pmod(F.element_at("hashes", 1), F.lit(tries)) == i)
         found = part.select("id", *[F.element_at("hashes", k + 1).alias(f"w{k}") for k in range(length - 1)]).toArrow()
-        if not len(found):
+        nexts = vocabulary.where(F.pmod("id", F.lit(parts)) == j).select("id").toArrow()["id"].to_numpy()
+        if not len(found) or not len(nexts):
             continue
         ids, *hashes = (column.to_numpy() for column in found.columns)
-        counts = candidate_counts(texts, np.stack(hashes, axis=1), ids, tries == 1)
-        counted = counts if counted is None else counted.union(counts)
-    if counted is None:
+        counts = frequent_extensions(texts, np.stack(hashes, axis=1), ids, nexts, tries == 1, least)
+        frequent = counts if frequent is None else frequent.union(counts)
+    if frequent is None:
         return shorter.limit(0)
-    frequent = counted.groupBy("parent", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     next_word = vocabulary.select(F.col("id").alias("word"), F.col("phrase").alias("next_word"))
     grown = frequent.join(shorter.drop("n").withColumnRenamed("id", "parent"), "parent").join(next_word, "word")
     phrase = F.concat_ws(" ", "phrase", "next_word")
@@ -193,7 +230,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST)
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     word_id = word_hash(F.col("lang"), F.col("phrase"))
     vocabulary = keep(counts.where(F.col("n") >= least).select("lang", "phrase", word_id.alias("id"), F.array(word_id).alias("hashes"), "n"))
-    texts = keep(split.select(F.transform("words", lambda w: F.when(w == BREAK, F.lit(0)).otherwise(word_hash(F.col("lang"), w))).alias("words")))
+    texts = split.select(F.transform("words", lambda w: F.when(w == BREAK, F.lit(0)).otherwise(word_hash(F.col("lang"), w))).alias("words"))
+    texts = keep(without_rare_words(texts, vocabulary))
     levels = [vocabulary]
     for length in range(2, longest + 1):
         levels.append(keep(longer_phrases(texts, vocabulary, levels[-1], length, least)))
