@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,18 +29,19 @@ START, END = "<|im_start|>", "<|im_end|>"
 CONTROL = [START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"]
 #: Stands for a turn's text while its place is looked for; a code point that no text may use.
 PROBE = "\ufdd1"
-_ESCAPED = re.compile(r"\\|(?=" + "|".join(map(re.escape, CONTROL)) + r")[\s\S]")
-_TURN = re.compile(re.escape(START) + r"((?:[^\\\n]|\\[\s\S])*)\n(.*?)" + re.escape(END) + "\n", re.DOTALL)
+_ESCAPED = re.compile("|".join([r"\\", *(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in CONTROL)]))
+_ROLE = re.compile(r"((?:[^\\\n]|\\[\s\S])*)\n")
 SPANS = "array<struct<role: string, start: long, end: long, text_start: long, text_end: long>>"
 
 
+@lru_cache(maxsize=256)  # the turns of a conversation come up again with every longer prefix
 def escaped(text: str) -> str:
     """``text`` with a backslash before each backslash and inside each control string, after its first character."""
     return _ESCAPED.sub(lambda m: "\\\\" if m[0] == "\\" else m[0] + "\\", text)
 
 
 def unescaped(text: str) -> str:
-    return re.sub(r"\\([\s\S])", r"\1", text)
+    return re.sub(r"\\([\s\S])", r"\1", text) if "\\" in text else text
 
 
 def marked_turns(turns: list[Turn]) -> str:
@@ -50,7 +52,11 @@ def marked_turns(turns: list[Turn]) -> str:
 
 def read_turns(formatted: str) -> list[Turn]:
     """The turns that ``marked_turns`` has written."""
-    return [(unescaped(role), unescaped(text)) for role, text in _TURN.findall(formatted)]
+    turns = []
+    for turn in formatted.split(START)[1:]:
+        role = _ROLE.match(turn)
+        turns.append((unescaped(role[1]), unescaped(turn[role.end() : turn.rindex(END)])))
+    return turns
 
 
 def located_turns(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int, int, int]], int | None]:
