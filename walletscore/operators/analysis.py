@@ -95,8 +95,8 @@ TOP_COLUMNS = ["wallet", "score", "health_score", "trust_score", "risk_score", "
 # ------------------------------------------------------------ scenarios ----
 
 
-def scenario_scores(components: DataFrame, scenarios: Mapping[str, Mapping[str, float]]) -> DataFrame:
-    """(scenario, wallet, raw_score, score) for every scenario and wallet.
+def scenario_scores(components: DataFrame, scenarios: Mapping[str, Mapping[str, float]], *more: str) -> DataFrame:
+    """(scenario, wallet, raw_score, score) for every scenario and wallet, and the columns named in ``more``.
 
     Components do not depend on the weights, so they are computed once. The
     weightings (a small validated set) enter as literal tuples; each wallet row
@@ -110,13 +110,13 @@ def scenario_scores(components: DataFrame, scenarios: Mapping[str, Mapping[str,
         for name, w in scenarios.items()
     ])
     fanned = components.select(
-        "wallet", "ever_liquidated", "repayment_ratio", "health_score", "trust_score", "risk_score",
+        "wallet", "ever_liquidated", "repayment_ratio", "health_score", "trust_score", "risk_score", *more,
         F.explode(weights).alias("w"),
     )
     raw = penalised(
         F.col("health_score") * F.col("w.h") + F.col("trust_score") * F.col("w.t") + F.col("risk_score") * F.col("w.r")
     )
-    return fanned.select(F.col("w.scenario").alias("scenario"), "wallet", raw.alias("raw_score")).withColumn(
+    return fanned.select(F.col("w.scenario").alias("scenario"), "wallet", *more, raw.alias("raw_score")).withColumn(
         "score", final_score(F.col("raw_score"))
     )
 

@@ -176,11 +176,15 @@ def activity(rows: DataFrame) -> DataFrame:
     return totals.withColumns({name: F.col(name) * F.col("unit") for name in CORE_ACTIONS.values()}).withColumn("usd_amount_std", std)
 
 
+def repaid_share(repaid: Column, borrowed: Column) -> Column:
+    """Share of the borrowed sum that was repaid, at most 1; 1 where nothing was borrowed."""
+    return F.when(borrowed < EPS, F.lit(1.0)).otherwise(F.least(repaid / (borrowed + F.lit(EPS)), F.lit(1.0)))
+
+
 def base_features(agg: DataFrame) -> DataFrame:
     """The 14 wallet features that need no population statistic."""
     dep, bor, rep, wd = (F.col(c) for c in CORE_ACTIONS.values())
     flow = dep - wd
-    ratio = F.when(bor < EPS, F.lit(1.0)).otherwise(F.least(rep / (bor + F.lit(EPS)), F.lit(1.0)))
     days = F.col("unique_active_days")
     return agg.select(
         "wallet",
@@ -188,7 +192,7 @@ def base_features(agg: DataFrame) -> DataFrame:
         "raw_borrows_usd",
         "repays_usd",
         "withdraws_usd",
-        ratio.alias("repayment_ratio"),
+        repaid_share(rep, bor).alias("repayment_ratio"),
         flow.alias("net_collateral_flow"),
         F.try_divide(flow, bor + F.lit(EPS)).alias("health_factor"),
         F.col("liquidation_count").cast("long").alias("liquidation_count"),
@@ -282,11 +286,20 @@ class FeatureTable:
     @property
     def features(self) -> DataFrame:
         """wallet and the 20 features, capped logs included."""
-        logs = self.uncapped
+        return self.capped(self.uncapped)
+
+    def capped(self, logs: DataFrame) -> DataFrame:
+        """wallet and the 20 features from a table with uncapped logs, by the caps of this one."""
         caps = self.caps
         capped = [F.least(F.col(c), F.lit(caps[c])).alias(c) if c in caps else F.col(c) for c in LOG_COLUMNS]
         return logs.select("wallet", *[c for c in FEATURE_COLUMNS if c not in LOG_COLUMNS], *capped)
 
+    def features_in_this_population(self, other: DataFrame) -> DataFrame:
+        """The features that wallets with the base features ``other`` would have among the wallets of this table."""
+        lowest = F.lit(self.flow_min).cast("double")
+        logs = uncapped_logs(other.withColumn("net_collateral_flow", F.greatest("net_collateral_flow", lowest)), self.flow_min or 0.0)
+        return self.capped(logs)
+
 
 def build_features(transactions: DataFrame) -> FeatureTable:
     """All wallet features of a transactions table. Empty input gives an empty table with the same schema."""

@@ -207,7 +207,7 @@ def record_fields(records: DataFrame) -> DataFrame:
     Adds: has_asset, has_liquidator, has_user, has_account (member present,
     even if null), tx_hash, time_raw, epoch, amount_usd, asset,
     account_wallet, own_wallet, liquidator_wallet, user_wallet, payer_is_string,
-    payer. Drops the member struct and the record text, which nothing reads later.
+    payer (a string, or an object's string id). Drops the member struct and the record text, which nothing reads later.
 
     Two projections: members, then values. The optimizer keeps them apart
     because merging would evaluate the member lookups once per use instead of
@@ -221,6 +221,8 @@ def record_fields(records: DataFrame) -> DataFrame:
     )
     c = F.col
     time_raw = F.coalesce(c("_timestamp"), c("_blockTimestamp"))
+    payer_id = F.try_variant_get(c("_payer"), "$.id", "variant")
+    payer_id = F.when(J.kind(payer_id) == "string", payer_id)
     typed = members.select(
         *keep,
         c("_asset").isNotNull().alias("has_asset"),
@@ -238,7 +240,7 @@ def record_fields(records: DataFrame) -> DataFrame:
         J.text(F.variant_get(c("_liquidator"), "$.id", "variant")).alias("liquidator_wallet"),
         J.text(F.variant_get(c("_user"), "$.id", "variant")).alias("user_wallet"),
         (J.kind(c("_payer")) == "string").alias("payer_is_string"),
-        J.text(c("_payer")).alias("payer"),
+        J.text(F.when(J.kind(c("_payer")) == "string", c("_payer")).otherwise(payer_id)).alias("payer"),
     )
     return typed.select(
         *[x for x in typed.columns if not x.startswith("_")],
@@ -285,13 +287,13 @@ def accepted_records(fields: DataFrame, profile: DataFrame) -> DataFrame:
     return fields.join(accepted, BATCH_KEY, "inner")
 
 
-def legs_of(records: DataFrame, unit: str = "auto") -> DataFrame:
+def legs_of(records: DataFrame, unit: str = "auto", *more: str) -> DataFrame:
     """Transaction legs of accepted records.
 
     One leg per record, except under 'liquidates': leg 0 is the liquidator
     (if any record of the batch names one) and leg 1 the liquidated user (if
     any names one). Columns: source, landing_id, landed_at, the leg key, the
-    seven transaction columns and unit.
+    seven transaction columns, unit and the record fields named in ``more``.
     """
     key = F.col("action_key")
     wallet = F.when(F.col("any_account"), F.col("account_wallet")).otherwise(F.col("own_wallet"))
@@ -325,9 +327,10 @@ def legs_of(records: DataFrame, unit: str = "auto") -> DataFrame:
         u.alias("unit"),
         F.col("amount_usd").alias("amountUSD"),
         "asset",
+        *more,
         F.inline(F.when(key == LIQUIDATES, liquidation).otherwise(plain)),
     )
-    return with_legs.select("source", "landing_id", "landed_at", "action_key", *LEG_COLUMNS, "unit")
+    return with_legs.select("source", "landing_id", "landed_at", "action_key", *LEG_COLUMNS, "unit", *more)
 
 
 def complete_legs(legs: DataFrame) -> DataFrame:

@@ -115,6 +115,11 @@ def final_score(raw: Column) -> Column:
     return F.bround(clipped * F.lit(100.0), 0).cast("int")
 
 
+def score_band() -> Column:
+    """Bands of ten points: 0 for scores 0 to 9, up to 9 for 90 to 100."""
+    return F.least(F.floor(F.col("score") / 10), F.lit(9)).cast("int")
+
+
 def with_components(features: DataFrame, knots: Mapping[str, Sequence[float]]) -> DataFrame:
     """Features plus the three component scores, in one projection (scale, orient, average)."""
     present = [f for f in MODEL_FEATURES if f in knots and f in features.columns]

@@ -11,7 +11,6 @@ which on a cluster is shared storage.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,25 +22,12 @@ from ..operators import features as FT
 from ..operators import ingest as I
 from ..operators import scaling as S
 from ..operators import scoring as SC
-from ..session import checkpoint_dir, job, materialize
+from ..session import job, materialize, output_folder
 from ..sources.tables import read_dump_directory, read_stored_knots, read_weight_sets, table_path
 from . import incremental as INC
 from . import scoring as P
 
 
-def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    """``output_dir``, or a new folder for this run.
-
-    The new folder goes under the session's checkpoint directory, or under its
-    warehouse directory when no checkpoint directory is configured; both are
-    the cluster's shared storage.
-    """
-    if output_dir:
-        return output_dir
-    root = checkpoint_dir(spark) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "walletscore")
-    return os.path.join(root, f"{job}-{uuid.uuid4().hex}")
-
-
 def _dir(spark: SparkSession, tables_dir: str):
     return read_dump_directory(spark, tables_dir)
 

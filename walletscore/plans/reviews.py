@@ -5,8 +5,12 @@ Each takes a session and the folder of tables, like the jobs in ``jobs``.
 
 from __future__ import annotations
 
+import logging
 import math
+import os
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +19,12 @@ from ..operators import ingest as I
 from ..operators import scaling as S
 from ..operators import scoring as SC
 from ..operators.features import build_features
-from ..session import job, materialize
+from ..session import job, materialize, output_folder
 from ..sources.tables import read_dump_directory, read_stored_knots, table_path
 from . import scoring as P
 
+log = logging.getLogger(__name__)
+
 
 @job(order=("rank",))
 def top_wallet_profiles(spark: SparkSession, tables_dir: str, k: int = A.COHORT) -> DataFrame:
@@ -113,21 +119,36 @@ def missed_liquidations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.where("missed > 0").join(scores, "wallet", "left").select("wallet", "liquidations", "missed", "score", penalised.alias("penalised_score"))
 
 
+CUTOFF = "2022-01-01T00:00:00Z"
+
+
+def first_per(legs: DataFrame, keys: list[str]) -> DataFrame:
+    """The first leg of each combination of ``keys``, in the order of deduplication, with wallets lower-cased."""
+    rest = [c for c in I.LEG_COLUMNS if c not in [*keys, *I.DEDUP_ORDER]]
+    first = I.lower_wallet(legs).groupBy(*keys).agg(F.min(F.struct(*I.DEDUP_ORDER, *rest)).alias("first"))
+    return first.select(*keys, "first.*").select(*I.LEG_COLUMNS)
+
+
+def run_before(stages: I.Ingest, cutoff: str) -> P.ScoringRun:
+    """A scoring run on what wallets did before ``cutoff``."""
+    before = stages.transactions.where(F.col("timestamp") < F.lit(cutoff).cast("timestamp"))
+    return P.ScoringRun(before, build_features(before))
+
+
+def outcomes_after(stages: I.Ingest, cutoff: str) -> DataFrame:
+    """(wallet, active, hit, low) of wallets active from ``cutoff`` on: whether they were liquidated or repaid under half."""
+    # Both legs of a liquidation count here, so rows are told apart by wallet and action as well.
+    after = first_per(stages.complete, ["wallet", "tx_hash", "action_type"]).where(F.col("timestamp") >= F.lit(cutoff).cast("timestamp"))
+    low = F.col("repayment_ratio") < 0.5
+    return build_features(after).base.select("wallet", F.lit(True).alias("active"), (F.col("ever_liquidated") == 1).alias("hit"), low.alias("low"))
+
+
 @job
-def score_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2022-01-01T00:00:00Z") -> DataFrame:
+def score_backtest(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Per band of ten points: wallets scored on what they did before ``cutoff``, and how many got into trouble after it."""
     stages = I.require_batches(I.ingest(read_dump_directory(spark, tables_dir), merge_copies=False))
-    at = F.lit(cutoff).cast("timestamp")
-    before = stages.transactions.where(F.col("timestamp") < at)
-    scores = P.ScoringRun(before, build_features(before)).scores().select("wallet", F.least(F.floor(F.col("score") / 10), F.lit(9)).cast("int").alias("band"))
-    # Both legs of a liquidation count here, so rows are told apart by wallet and action as well.
-    keys = ["wallet", "tx_hash", "action_type"]
-    rest = [c for c in I.TRANSACTION_COLUMNS if c not in [*keys, *I.DEDUP_ORDER]]
-    legs = I.lower_wallet(stages.complete).groupBy(*keys).agg(F.min(F.struct(*I.DEDUP_ORDER, *rest)).alias("first"))
-    after = legs.select(*keys, "first.*").select(*I.TRANSACTION_COLUMNS).where(F.col("timestamp") >= at)
-    low = F.col("repayment_ratio") < 0.5
-    outcomes = build_features(after).base.select("wallet", F.lit(True).alias("active"), (F.col("ever_liquidated") == 1).alias("hit"), low.alias("low"))
-    counted = scores.join(outcomes, "wallet", "left").groupBy("band").agg(
+    scores = run_before(stages, cutoff).scores().select("wallet", SC.score_band().alias("band"))
+    counted = scores.join(outcomes_after(stages, cutoff), "wallet", "left").groupBy("band").agg(
         F.count("*").alias("wallets"), F.count_if("active").alias("active"), F.count_if("hit").alias("liquidated"),
         F.count_if("low").alias("low_ratio"), F.count_if(F.col("hit") | F.col("low")).alias("flagged"),
     )
@@ -156,3 +177,108 @@ def wallet_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_wallet = Window.partitionBy("wallet").orderBy("landing_no")
     followed = F.lag("landing_no").over(by_wallet) == F.col("landing_no") - 1
     return history.withColumn("delta", F.when(followed, F.col("score") - F.lag("score").over(by_wallet)))
+
+
+def share_of_right_pairs(scored: DataFrame) -> DataFrame:
+    """(scenario, auc): over all pairs of a troubled and an untroubled wallet, how often the troubled one scores lower.
+
+    ``scored`` has the columns scenario, score and flagged. Equal scores count
+    half. Scores are whole numbers from 0 to 100, so counts per score stand for
+    all pairs.
+    """
+    counts = scored.groupBy("scenario", "score").agg(F.count_if("flagged").cast("double").alias("bad"), F.count_if(~F.col("flagged")).cast("double").alias("good"))
+    lower = Window.partitionBy("scenario").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    right = F.col("good") * (F.coalesce(F.sum("bad").over(lower), F.lit(0.0)) + F.col("bad") / 2)
+    totals = counts.withColumn("right", right).groupBy("scenario").agg(F.sum("right").alias("right"), (F.sum("bad") * F.sum("good")).alias("pairs"))
+    return totals.select("scenario", F.when(F.col("pairs") > 0, F.col("right") / F.col("pairs")).alias("auc"))
+
+
+@job
+def weight_tuning(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, steps: int = 20) -> DataFrame:
+    """For a grid of component weights, how well the scores before ``cutoff`` tell who got into trouble after it."""
+    stages = I.require_batches(I.ingest(read_dump_directory(spark, tables_dir), merge_copies=False))
+    outcomes = outcomes_after(stages, cutoff).select("wallet", (F.col("hit") | F.col("low")).alias("flagged"))
+    components = run_before(stages, cutoff).components().select("wallet", "ever_liquidated", "repayment_ratio", *[f"{c}_score" for c in SC.COMPONENTS])
+    active = materialize(components.join(outcomes, "wallet"))
+    grid = {A.grid_name(*point): dict(zip(SC.COMPONENTS, point)) for point in A.grid_weights(steps)}
+    scored = A.scenario_scores(active, grid, "flagged")
+    points = spark.createDataFrame([(name, *w.values()) for name, w in grid.items()], "scenario string, health double, trust double, risk double")
+    return points.join(share_of_right_pairs(scored), "scenario", "left").drop("scenario")
+
+
+def fit_trouble(examples: DataFrame) -> tuple[float, dict[str, float]] | None:
+    """Intercept and coefficients, by feature name, of a logistic regression of ``flagged`` on the scaled features.
+
+    It minimises mean log loss + 0.005 * the sum of squared coefficients. With
+    one kind of label alone the intercept is infinite; without examples there
+    is no model.
+    """
+    names = [f"{f}_scaled" for f in S.MODEL_FEATURES]
+    rows, flagged = examples.agg(F.count("*"), F.count_if("flagged")).first()
+    if not rows:
+        return None
+    if flagged in (0, rows):
+        return math.inf if flagged else -math.inf, dict.fromkeys(S.MODEL_FEATURES, 0.0)
+    inputs = VectorAssembler(inputCols=names, outputCol="features").transform(examples.withColumn("label", F.col("flagged").cast("double")))
+    # regParam counts half the sum of squares.
+    model = LogisticRegression(regParam=0.01, standardization=False, tol=1e-14, maxIter=1000).fit(inputs.select("features", "label"))
+    return model.intercept, dict(zip(S.MODEL_FEATURES, model.coefficients.toArray().tolist()))
+
+
+@job
+def trouble_probability(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, output_dir: str | None = None) -> DataFrame:
+    """Every wallet's probability of liquidation or poor repayment, learnt from what followed ``cutoff``.
+
+    The model is logged and written as the table ``trouble_model`` (feature,
+    coefficient), the intercept under the name ``intercept``.
+    """
+    stages = I.require_batches(I.ingest(read_dump_directory(spark, tables_dir), merge_copies=False))
+    past = run_before(stages, cutoff)
+    outcomes = outcomes_after(stages, cutoff).select("wallet", (F.col("hit") | F.col("low")).alias("flagged"))
+    inputs = S.orient(S.quantile_transform(past.features, past.fit()))
+    model = fit_trouble(materialize(inputs.join(outcomes, "wallet")))
+    now = P.ScoringRun(stages.transactions, build_features(stages.transactions))
+    scores = now.scores()
+    if model is None:
+        log.warning("no wallet was active before and after %s; nothing learnt", cutoff)
+        return scores.select("wallet", F.lit(None).cast("double").alias("probability"), "score")
+    intercept, coefficients = model
+    table = [("intercept", intercept), *coefficients.items()]
+    log.info("trouble model: %s", ", ".join(f"{name} {value:.6g}" for name, value in table))
+    path = os.path.join(output_folder(spark, "trouble_model", output_dir), "trouble_model")
+    spark.createDataFrame(table, "feature string, coefficient double").coalesce(1).write.mode("overwrite").parquet(path)
+    knots = now.fit()
+    total = F.lit(intercept)
+    for name, value in coefficients.items():
+        total = total + S.oriented(name, knots[name]) * value
+    return scores.select("wallet", (1 / (1 + F.exp(-total))).alias("probability"), "score")
+
+
+@job
+def dedup_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What keeping one row per transaction hash costs each wallet: events lost, and its score if all of them counted."""
+    stages = I.require_batches(I.ingest(read_dump_directory(spark, tables_dir), merge_copies=False))
+    event = ["tx_hash", "wallet", "action_type", "asset"]
+    events = materialize(first_per(stages.complete, event))
+    transactions = materialize(I.as_transactions(I.earliest_per_hash(events)))
+    flagged = events.join(transactions.select(*event, F.lit(True).alias("kept")), event, "left")
+    lost = F.col("kept").isNull()
+    counts = flagged.groupBy("wallet").agg(
+        F.count("*").alias("events"), F.count_if(lost).alias("lost"), F.coalesce(F.sum(F.when(lost, F.col("amountUSD"))), F.lit(0.0)).alias("lost_usd"),
+    )
+    # A liquidation counts once per transaction, however many assets it took.
+    first_asset = events.where(F.col("action_type") == I.LIQUIDATED_EVENT).groupBy("tx_hash", "wallet", "action_type").agg(F.min("asset").alias("first_asset"))
+    marked = events.join(first_asset, event[:3], "left")
+    again = F.col("asset") != F.col("first_asset")
+    everything = marked.withColumn("action_type", F.when(again, F.lit("further_liquidated_asset")).otherwise(F.col("action_type")))
+    result = counts
+    for rows, name in ((transactions, "score"), (everything, "full_score")):
+        scores = P.ScoringRun(rows, build_features(rows)).scores()
+        result = result.join(scores.select("wallet", F.col("score").alias(name)), "wallet", "left")
+    return result
+
+
+@job
+def score_change_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a wallet's score moved with the latest landing through its own transactions or through other wallets."""
+    return P.score_change_causes(read_dump_directory(spark, tables_dir))

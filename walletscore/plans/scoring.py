@@ -278,10 +278,37 @@ def rescore_after_landing(d: DumpDirectory, unit: str = "auto") -> DataFrame:
     )
 
 
-def scores_of_fields(fields: DataFrame, unit: str = "auto") -> DataFrame:
-    """Scores from parsed record fields alone; no rows while no batch is accepted."""
+def run_of_fields(fields: DataFrame, unit: str = "auto") -> ScoringRun | None:
+    """A scoring run from parsed record fields alone; None while no batch is accepted."""
     try:
         transactions = I.require_batches(I.Ingest(fields, materialize(I.batch_profile(fields)), unit)).transactions
     except I.NoAcceptedBatch:
-        return fields.sparkSession.createDataFrame([], "wallet string, score int")
-    return ScoringRun(transactions, build_features(transactions)).scores()
+        return None
+    return ScoringRun(transactions, build_features(transactions))
+
+
+def scores_of_fields(fields: DataFrame, unit: str = "auto") -> DataFrame:
+    """Scores from parsed record fields alone; no rows while no batch is accepted."""
+    run = run_of_fields(fields, unit)
+    return run.scores() if run else fields.sparkSession.createDataFrame([], "wallet string, score int")
+
+
+def score_change_causes(d: DumpDirectory, unit: str = "auto") -> DataFrame:
+    """Per wallet scored before and after the latest landing: the change that the other wallets caused, and its own.
+
+    Between the two scores stands the one that the wallet's old features earn
+    in the new population: its lowest flow, caps and knots.
+    """
+    fields = I.ingest(d, unit, merge_copies=False).fields
+    old = run_of_fields(fields.where(F.col("landing_id") != F.lit(latest_landing(d))), unit)
+    new = run_of_fields(fields, unit)
+    if old is None or new is None:
+        return fields.sparkSession.createDataFrame([], "wallet string, old_score int, new_score int, population_change int, own_change int")
+    between = score(new.table.features_in_this_population(old.table.base), new.fit())
+    scores = old.scores().select("wallet", F.col("score").alias("old_score"))
+    for run_scores, name in ((new.scores(), "new_score"), (between, "between")):
+        scores = scores.join(run_scores.select("wallet", F.col("score").alias(name)), "wallet")
+    return scores.select(
+        "wallet", "old_score", "new_score",
+        (F.col("between") - F.col("old_score")).alias("population_change"), (F.col("new_score") - F.col("between")).alias("own_change"),
+    )

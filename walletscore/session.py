@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -44,6 +45,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """``output_dir``, or a new folder for this run.
+
+    The new folder goes under the session's checkpoint directory, or under its
+    warehouse directory when no checkpoint directory is configured; both are
+    the cluster's shared storage.
+    """
+    if output_dir:
+        return output_dir
+    root = checkpoint_dir(spark) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "walletscore")
+    return os.path.join(root, f"{job}-{uuid.uuid4().hex}")
+
+
 # What materialize() made since the innermost intermediate_tables() block began: paths and cached frames.
 _made: ContextVar[list[str | DataFrame] | None] = ContextVar("made", default=None)
 
