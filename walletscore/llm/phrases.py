@@ -226,7 +226,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST)
     python_workers(docs.sparkSession)
     lang = F.coalesce("lang", F.lit("und"))
     split = docs.select(lang.alias("lang"), words_and_breaks(F.col("text")).alias("words"))
-    counts = keep(split.select("lang", F.explode("words").alias("phrase")).where(F.col("phrase") != BREAK).groupBy("lang", "phrase").agg(F.count("*").alias("n")))
+    # Before a plain explode, Spark checks for empty lists, which would split each text once more.
+    counts = keep(split.select("lang", F.explode_outer("words").alias("phrase")).where(F.col("phrase") != BREAK).groupBy("lang", "phrase").agg(F.count("*").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     word_id = word_hash(F.col("lang"), F.col("phrase"))
     vocabulary = keep(counts.where(F.col("n") >= least).select("lang", "phrase", word_id.alias("id"), F.array(word_id).alias("hashes"), "n"))
