@@ -1,10 +1,13 @@
 """Incremental merges and the record stream end where a full reload ends."""
 
 import os
+from datetime import timedelta
+from functools import reduce
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.operators import ingest as I
@@ -28,6 +31,49 @@ def test_upsert_equals_full_load(spark, folder, tmp_path):
     assert rows(merged) == rows(I.load_transactions(d))
 
 
+def test_landings_are_merged_in_turn_in_one_pass(spark, folder, tmp_path):
+    """The table after each landing is the one that merging landing by landing gives, whatever their number."""
+    legs = INC.kept_legs(read_dump_directory(spark, folder)).limit(40).collect()
+    hour = timedelta(hours=1)
+    deliveries = []  # (number of the landing, leg): later copies with an earlier, the same or a later time
+    for i, leg in enumerate(legs):
+        for number in range(i % 3, 6, 1 + i % 2):
+            shift = (i * 7 + number * 5) % 4 - 2
+            deliveries.append((number, leg.asDict() | {"timestamp": leg["timestamp"] + shift * hour, "file_name": f"{number}.json"}))
+    schema = INC.kept_legs(read_dump_directory(spark, folder)).schema
+
+    def landing(number):
+        return spark.createDataFrame([tuple(leg[c] for c in INC.STORED_COLUMNS) for n, leg in deliveries if n == number], schema)
+
+    incoming = reduce(DataFrame.unionByName, [landing(n).withColumn("since", F.lit(n)) for n in range(1, 6)])
+    merged = INC.merge_landings(landing(0), incoming).localCheckpoint()
+    best = {}
+    for number in range(6):
+        for n, leg in deliveries:
+            order = (leg["timestamp"], leg["file_name"])
+            if n == number and (leg["tx_hash"] not in best or order < best[leg["tx_hash"]]):
+                best[leg["tx_hash"]] = order
+        got = {r["tx_hash"]: (r["timestamp"], r["file_name"]) for r in INC.version(merged, number).collect()}
+        assert got == best
+    assert INC.version(merged).count() == len(best)
+
+
+def test_upsert_takes_as_many_jobs_for_more_landings(spark, folder, tmp_path):
+    d = read_dump_directory(spark, folder)
+    each = DumpDirectory(d.files.withColumn("landing_id", F.xxhash64("file_name")), d.records)
+
+    def jobs(name, directory):
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            merged = INC.upsert_new_landings(directory, str(tmp_path / name))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert rows(merged) == rows(I.load_transactions(d))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs("many landings", each) <= jobs("few landings", d) + 2
+
+
 def test_merge_is_idempotent(spark, folder):
     d = read_dump_directory(spark, folder)
     legs = INC.kept_legs(d)
