@@ -64,6 +64,17 @@ def test_busy_wallet_is_spread_and_its_gaps_are_right(transactions, small_partit
         assert got[row[2]] == want
 
 
+def test_ordinary_wallets_stay_together(transactions, small_partitions):
+    """Only busy wallets are dealt out by the hour; the others need no rows sent around again."""
+    quiet = transactions.where("wallet != 'busy'").withColumn("timestamp", F.timestamp_seconds(F.unix_seconds("timestamp") + F.crc32("tx_hash") % 10_000_000))
+
+    def job():
+        dealt = FT.with_previous_time(quiet).groupBy("wallet").agg(F.count_distinct(F.spark_partition_id()).alias("parts"))
+        return {r["parts"] for r in dealt.collect()}
+
+    assert small_partitions(8, job) == {1}
+
+
 def test_spread_of_amounts(transactions):
     got = {r["wallet"]: r["usd_amount_std"] for r in FT.build_features(transactions).base.collect()}
     amounts = {}
