@@ -8,6 +8,7 @@ import pytest
 
 from walletscore.operators import ingest as I
 from walletscore.plans import jobs, reviews
+from walletscore.plans import scoring as P
 from walletscore.sources.tables import read_dump_directory
 
 
@@ -47,6 +48,30 @@ def test_history_ends_with_the_current_scores(spark, tables, scores):
         assert r["delta"] == (r["score"] - before["score"] if before else None)
 
 
+def test_history_has_the_scores_of_each_landing_alone(spark, tables):
+    """A landing's scores are those of the files landed until then, and are found without parsing them again."""
+    d = read_dump_directory(spark, tables)
+    fields = I.ingest(d, merge_copies=False).fields
+    got = {}
+    for r in reviews.wallet_score_history(spark, tables).collect():
+        got.setdefault((r["landing_no"], r["landing_id"]), {})[r["wallet"]] = r["score"]
+    order = d.landings().groupBy("landing_id").agg({"landed_at": "max"}).orderBy("max(landed_at)", "landing_id").collect()
+    ids = [r["landing_id"] for r in order]
+    for number, landing in enumerate(ids, 1):
+        alone = P.scores_of_fields(fields.where(fields.landing_id.isin(ids[:number])))
+        assert got.get((number, landing), {}) == {r["wallet"]: r["score"] for r in alone.collect()}
+
+
+def test_features_over_time_compute_only_what_changed(spark):
+    """Wallet a has two changes, one of them a row that moves to b; c has one, whatever the number of landings."""
+    rows = [("a", 10, 1, None), ("a", 20, 1, 4), ("b", 15, 4, None), ("c", 30, 2, 3)]
+    legs = spark.createDataFrame(rows, "wallet string, at long, since int, until int").selectExpr(
+        "wallet", "timestamp_seconds(at) AS timestamp", "'deposit' AS action_type", "1.0D AS amountUSD", "'DAI' AS asset", "since", "until"
+    )
+    got = {(r["wallet"], r["since"], r["until"]): r["tx_count"] for r in reviews.features_over_time(legs).collect()}
+    assert got == {("a", 1, 4): 2, ("a", 4, reviews.LAST): 1, ("b", 4, reviews.LAST): 1, ("c", 2, 3): 1}
+
+
 def test_missed_liquidations_are_those_without_a_transaction(spark, tables, scores):
     legs = I.ingest(read_dump_directory(spark, tables)).complete.where("action_type = 'liquidated_event'").collect()
     suffered = defaultdict(set)
