@@ -99,3 +99,17 @@ def test_score_changes_are_split_without_a_rest(spark, tables):
         assert r["population_change"] + r["own_change"] == changes[wallet]["delta"]
     assert any(r["population_change"] for r in got.values()) and any(r["own_change"] for r in got.values())
     assert sum(r["own_change"] == 0 for r in got.values()) > len(got) / 4
+
+
+def test_events_of_a_transaction_are_marked_in_one_place(spark):
+    """The first event is kept; a wallet liquidated of two assets counts once."""
+    rows = [("h", 1, "v", "liquidated_event", "B"), ("h", 0, "l", "liquidator_action", "A"), ("h", 1, "v", "liquidated_event", "A"), ("g", 0, "v", "deposit", "A")]
+    legs = spark.createDataFrame(rows, "tx_hash string, leg int, wallet string, action_type string, asset string").selectExpr(
+        "*", "'f.json' AS file_name", "0 AS key_pos", "0 AS record_pos", "timestamp_seconds(0) AS timestamp", "1.0D AS amountUSD", "'none' AS relation"
+    )
+    marked = reviews.marked_events(legs)
+    got = {(r["tx_hash"], r["action_type"], r["asset"]): (r["kept"], r["again"]) for r in marked.collect()}
+    assert got == {
+        ("h", "liquidator_action", "A"): (True, False), ("h", "liquidated_event", "A"): (False, False),
+        ("h", "liquidated_event", "B"): (False, True), ("g", "deposit", "A"): (True, False),
+    }
