@@ -69,8 +69,8 @@ def test_ordinary_wallets_stay_together(transactions, small_partitions):
     quiet = transactions.where("wallet != 'busy'").withColumn("timestamp", F.timestamp_seconds(F.unix_seconds("timestamp") + F.crc32("tx_hash") % 10_000_000))
 
     def job():
-        dealt = FT.with_previous_time(quiet).groupBy("wallet").agg(F.count_distinct(F.spark_partition_id()).alias("parts"))
-        return {r["parts"] for r in dealt.collect()}
+        dealt = FT.with_previous_time(quiet).withColumn("part", F.spark_partition_id())
+        return {r["parts"] for r in dealt.groupBy("wallet").agg(F.count_distinct("part").alias("parts")).collect()}
 
     assert small_partitions(8, job) == {1}
 
