@@ -46,6 +46,32 @@ def test_first_landing_has_no_old_scores(spark, data_root):
     assert all(r["old_score"] is None and r["delta"] is None for r in rows)
 
 
+def made_up_record(tx_hash, wallet, epoch):
+    return json.dumps({"hash": tx_hash, "account": {"id": wallet}, "timestamp": epoch, "amountUSD": 5.0, "asset": "DAI"})
+
+
+def test_transactions_around_a_landing_are_found_once(spark):
+    """The second landing brings an earlier copy of a hash, and a record that turns its batch's seconds into milliseconds."""
+    records = [  # made up for this test
+        ("a.json", 0, "deposits", 0, made_up_record("h1", "W1", 1_600_000_000), 1, None),
+        ("a.json", 0, "deposits", 1, made_up_record("h2", "W1", 1_600_000_000_000), 2, None),
+        ("b.json", 0, "deposits", 0, made_up_record("h3", "W2", 1_600_000_000), 1, None),
+        ("b.json", 0, "deposits", 1, made_up_record("h4", "W3", 1_600_000_000), 1, None),
+        ("c.json", 0, "borrows", 0, made_up_record("h4", "W4", 1_500_000_000), 2, None),
+    ]
+    d = DumpDirectory(spark.createDataFrame([], DUMP_FILES_SCHEMA), spark.createDataFrame(records, TX_RECORDS_SCHEMA))
+    stages, is_earlier = I.ingest(d, merge_copies=False), F.col("landing_id") == 1
+    earlier = stages.fields.where(is_earlier)
+    readings = I.batch_readings(stages.profile, I.batch_profile(earlier))
+    found = I.transactions_around(stages.fields, is_earlier, readings)
+    columns = ["wallet", "timestamp", "action_type", "amountUSD", "asset"]
+    for mark, alone in (("before", I.Ingest(earlier, I.batch_profile(earlier), "auto")), ("after", stages)):
+        assert sorted(found.where(mark).select(columns).collect()) == sorted(alone.transactions.select(columns).collect())
+    assert sorted((r["wallet"], r["before"], r["after"]) for r in found.collect()) == [
+        ("w1", False, True), ("w1", False, True), ("w1", True, False), ("w2", True, True), ("w3", True, False), ("w4", False, True),
+    ]
+
+
 def stored_tables(spark):
     folder = checkpoint_dir(spark).removeprefix("file:") + "/tables"
     return set(os.listdir(folder)) if os.path.isdir(folder) else set()
