@@ -72,6 +72,17 @@ def test_transactions_around_a_landing_are_found_once(spark):
     ]
 
 
+def test_repeated_deliveries_are_no_duplicates(spark, tmp_path, caplog):
+    """Two made-up transactions, one in two files; all records come twice. Ids are most of a table, so it is packed well."""
+    once = [(f"{f}.json", 0, "deposits", i, made_up_record(f"h{i}", "w", 1_600_000_000), 1, None) for f, i in (("a", 0), ("a", 1), ("b", 0))]
+    d = DumpDirectory(spark.createDataFrame([], DUMP_FILES_SCHEMA), spark.createDataFrame(once * 2, TX_RECORDS_SCHEMA))
+    with caplog.at_level(logging.INFO):
+        loaded = P.load_and_report(d, str(tmp_path))
+    assert loaded.count() == 2
+    assert "dropped 1 duplicate transactions" in caplog.text
+    assert all(name.endswith(".zstd.parquet") for name in loaded.inputFiles())
+
+
 def stored_tables(spark):
     folder = checkpoint_dir(spark).removeprefix("file:") + "/tables"
     return set(os.listdir(folder)) if os.path.isdir(folder) else set()
