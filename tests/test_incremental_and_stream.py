@@ -1,5 +1,6 @@
 """Incremental merges and the record stream end where a full reload ends."""
 
+import json
 import os
 from datetime import timedelta
 from functools import reduce
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from walletscore.operators import ingest as I
 from walletscore.plans import incremental as INC
-from walletscore.sources.tables import DUMP_FILES_SCHEMA, DumpDirectory, read_dump_directory
+from walletscore.sources.tables import DUMP_FILES_SCHEMA, TX_RECORDS_SCHEMA, DumpDirectory, read_dump_directory
 from walletscore.streaming import ingest as S
 
 
@@ -116,3 +117,13 @@ def test_stream_survives_restart(spark, folder, tmp_path):
         assert totals[w]["tx_count"] == r["tx_count"]
         assert totals[w]["raw_deposits_usd"] == pytest.approx(r["raw_deposits_usd"])
         assert totals[w]["first_seen"] == r["first_seen"]
+
+
+def test_landing_report_counts_repeated_records_once(spark):
+    """Made-up records: the second landing repeats the first one's file, and the third has another copy of its transaction."""
+    record = json.dumps({"hash": "h", "account": {"id": "w"}, "timestamp": 1_600_000_000, "amountUSD": 5.0, "asset": "DAI"})
+    rows = [(name, 0, "deposits", 0, record, landing, None) for name, landing in (("a.json", 1), ("a.json", 1), ("a.json", 2), ("b.json", 3))]
+    rows.append(("b.json", 1, "deposits", 0, "{}", 3, None))
+    d = DumpDirectory(spark.createDataFrame([], DUMP_FILES_SCHEMA), spark.createDataFrame(rows, TX_RECORDS_SCHEMA))
+    stages = I.ingest(d, merge_copies=False)
+    assert sorted(map(tuple, S.landing_report(stages, stages.kept).collect())) == [(1, 0, 0), (2, 0, 0), (3, 1, 1)]
