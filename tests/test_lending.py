@@ -9,8 +9,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tests.conftest import table_rows
+from walletscore.operators import ingest as I
 from walletscore.operators import loans as L
 from walletscore.plans import jobs, lending
+from walletscore.sources.tables import DUMP_FILES_SCHEMA, TX_RECORDS_SCHEMA, DumpDirectory
 
 START = datetime(2021, 1, 1, tzinfo=timezone.utc)
 
@@ -148,3 +150,16 @@ def test_sponsored_repayments(spark, tables, scores):
         assert (r["payers"], r["sponsored_usd"], r["own_ratio"]) == pytest.approx((len(sponsored[wallet]), sum(sponsored[wallet].values()), ratio))
         newly_low = ratio < 0.8 <= s["repayment_ratio"]
         assert (r["score"], r["own_score"]) == (s["score"], round(50 * s["raw_score"]) if newly_low else s["score"])
+
+
+def test_only_sponsors_travel_with_the_transactions(spark):
+    """Made-up repays: by another wallet, by the wallet itself in other letters, by nobody, and a borrow with a payer."""
+    steps = [("repays", "0xB"), ("repays", {"id": "W"}), ("repays", None), ("borrows", "0xB")]
+    records = [
+        (f"{i}.json", 0, key, 0, json.dumps({"hash": f"h{i}", "account": {"id": "w"}, "payer": payer, "timestamp": 1_600_000_000 + i, "amountUSD": 5.0, "asset": "DAI"}), 1, None)
+        for i, (key, payer) in enumerate(steps)
+    ]
+    d = DumpDirectory(spark.createDataFrame([], DUMP_FILES_SCHEMA), spark.createDataFrame(records, TX_RECORDS_SCHEMA))
+    found = lending.with_sponsors(I.ingest(d, merge_copies=False))
+    assert found.columns == ["wallet", "timestamp", "action_type", "amountUSD", "asset", "sponsor"]
+    assert [r["sponsor"] for r in found.orderBy("timestamp").collect()] == ["0xb", None, None, None]
